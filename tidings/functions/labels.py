@@ -34,8 +34,10 @@ def gate_label(label: Column, score: Column, threshold: float = GATE_THRESHOLD)
 
 
 def positive_probability(label: Column, score: Column) -> Column:
-    """``score`` when the label starts with P, else ``1 - score`` (double arithmetic)."""
-    return F.when(label.startswith("P"), score).otherwise(F.lit(1.0) - score)
+    """``score`` when the label starts with P, else ``1 - score``; null label or score is null."""
+    return (F.when(label.isNull(), F.lit(None).cast("double"))
+            .when(label.startswith("P"), score)
+            .otherwise(F.lit(1.0) - score))
 
 
 def bucket_three_way(p: Column) -> Column:

@@ -3,7 +3,7 @@
 The saved pipeline carries its own text preparation: a SQL stage applies the
 training cleaner and stop-word removal to raw text, so a post is scored with
 exactly the preparation the model was trained on. The fitted stages
-(tokenizer, hashed term frequencies, IDF, logistic regression) are fitted on
+(tokenizer, hashed word presence, logistic regression) are fitted on
 prepared training sentences only; the test split never reaches ``fit``.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, SQLTransformer
+from pyspark.ml.feature import HashingTF, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,15 +29,17 @@ def preparation_stage(stop_words: list[str], text_col: str = "text",
     return SQLTransformer(statement=f"SELECT *, {expr} AS `{out_col}` FROM __THIS__")
 
 
-def feature_pipeline(reg_param: float = 0.01, max_iter: int = 100) -> Pipeline:
-    """sentence -> unigrams and bigrams -> hashed TF-IDF -> logistic regression on label_id."""
+def feature_pipeline(reg_param: float = 0.03, max_iter: int = 100) -> Pipeline:
+    """sentence -> words -> hashed word presence -> logistic regression on label_id.
+
+    Word presence (binary term frequency) over single words scored best on
+    held-out data among the hashed feature sets tried (with IDF, counts,
+    bigrams); bigrams overfit the short posts.
+    """
     return Pipeline(stages=[
         RegexTokenizer(inputCol="sentence", outputCol="tokens", pattern=" ",
                        toLowercase=False, minTokenLength=1),
-        NGram(n=2, inputCol="tokens", outputCol="bigrams"),
-        SQLTransformer(statement="SELECT *, concat(tokens, bigrams) AS terms FROM __THIS__"),
-        HashingTF(inputCol="terms", outputCol="tf", numFeatures=NUM_FEATURES),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=NUM_FEATURES, binary=True),
         LogisticRegression(featuresCol="features", labelCol="label_id",
                            regParam=reg_param, elasticNetParam=0.0, maxIter=max_iter),
     ])
@@ -71,7 +73,7 @@ def score_texts(model: PipelineModel, df: DataFrame, text_col: str = "text",
     Empty prepared text gets no prediction: null label and score, ``unknown``.
     """
     staged = df.withColumnRenamed(text_col, "text") if text_col != "text" else df
-    scored = model.transform(staged.withColumn("label_id", F.lit(None).cast("int")))
+    scored = model.transform(staged)
     prob = vector_to_array(F.col("probability"))
     label = id_to_label(F.col("prediction").cast("int"))
     score = F.array_max(prob)

@@ -29,15 +29,28 @@ def _misra_gries_reduce(counts: pd.Series, capacity: int) -> pd.Series:
     return reduced[reduced > 0]
 
 
-def heavy_hitter_summaries(items: DataFrame, column: str, capacity: int) -> DataFrame:
-    """Per partition, at most ``capacity`` (item, count) pairs (Misra-Gries)."""
+def heavy_hitter_summaries(items: DataFrame, column: str, capacity: int, spares: int = 0) -> DataFrame:
+    """Per partition, at most ``capacity`` (item, count) pairs (Misra-Gries).
+
+    Up to ``spares`` items whose counters were dropped are also emitted with
+    count 0, so a top-k over the merged summaries can always return k items
+    when k exist. A dropped item's true count is at most the error bound, so
+    0 is a valid estimate for it.
+    """
     def summarise(batches):
         counts = pd.Series(dtype="int64")
+        dropped: dict[str, None] = {}
         for pdf in batches:
             batch = pdf[column].value_counts()
             counts = counts.add(batch, fill_value=0).astype("int64")
-            counts = _misra_gries_reduce(counts, capacity)
-        yield pd.DataFrame({column: counts.index.astype(str), "n": counts.to_numpy(dtype="int64")})
+            reduced = _misra_gries_reduce(counts, capacity)
+            if spares and len(reduced) < len(counts) and len(dropped) < spares:
+                for item in counts.index.difference(reduced.index)[:spares - len(dropped)]:
+                    dropped[item] = None
+            counts = reduced
+        extra = [item for item in dropped if item not in counts.index]
+        yield pd.DataFrame({column: list(counts.index.astype(str)) + extra,
+                            "n": list(counts.to_numpy(dtype="int64")) + [0] * len(extra)})
 
     return items.select(column).mapInPandas(summarise, f"{column} string, n bigint")
 
@@ -46,7 +59,7 @@ def approx_top_items(items: DataFrame, column: str, k: int = 10,
                      relative_error: float = 0.001) -> DataFrame:
     """The ``k`` most frequent items with estimates within ``relative_error`` x total."""
     capacity = math.ceil(1.0 / relative_error)
-    merged = (heavy_hitter_summaries(items, column, capacity)
+    merged = (heavy_hitter_summaries(items, column, capacity, spares=k)
               .groupBy(column).agg(F.sum("n").alias("n_est")))
     return ranked(merged, k, [F.desc("n_est"), F.asc(column)]).select("rank", column, "n_est")
 
