@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,8 +50,9 @@ def heavy_hitter_summaries(items: DataFrame, column: str, capacity: int, spares:
                     dropped[item] = None
             counts = reduced
         extra = [item for item in dropped if item not in counts.index]
-        yield pd.DataFrame({column: list(counts.index.astype(str)) + extra,
-                            "n": list(counts.to_numpy(dtype="int64")) + [0] * len(extra)})
+        names = [str(item) for item in counts.index] + [str(item) for item in extra]
+        ns = np.concatenate([counts.to_numpy(dtype="int64"), np.zeros(len(extra), dtype="int64")])
+        yield pd.DataFrame({column: pd.Series(names, dtype=object), "n": ns})
 
     return items.select(column).mapInPandas(summarise, f"{column} string, n bigint")
 
