@@ -70,3 +70,40 @@ def merge_collected_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 def keyword_post_search(spark: SparkSession, base_dir: str) -> DataFrame:
     merged = merge_collected_posts(spark, base_dir)
     return Q.keyword_search(merged, TOPIC_KEYWORDS, TOPIC_LANG).select("post_id", "text")
+
+
+# DuckDB statements of what some of these jobs return, over views named as the
+# input tables. Tests run them next to the Spark jobs.
+SEARCH_RESPONSE_POSTS_SQL = """
+WITH exploded AS (
+  SELECT response_id, CAST(generate_subscripts(data, 1) - 1 AS INTEGER) AS position,
+         unnest(data) AS p
+  FROM search_responses)
+SELECT response_id, position, p.id AS post_id, p.text, p.created_at, p.lang, p.source,
+       p.public_metrics.retweet_count, p.public_metrics.reply_count, p.public_metrics.like_count,
+       p.public_metrics.quote_count, p.public_metrics.bookmark_count,
+       p.public_metrics.impression_count, p.geo, p.conversation_id, p.reply_settings, p.author_id
+FROM exploded WHERE p IS NOT NULL
+"""
+
+MERGE_COLLECTED_POSTS_SQL = """
+WITH posts AS (""" + SEARCH_RESPONSE_POSTS_SQL + """),
+versions AS (
+  SELECT p.*, r.fetched_at,
+         row_number() OVER (PARTITION BY post_id
+                            ORDER BY r.fetched_at DESC, p.response_id DESC, p.position DESC) AS rn,
+         count(*) OVER (PARTITION BY post_id) AS times_seen
+  FROM posts p JOIN search_responses r USING (response_id)
+  WHERE post_id IS NOT NULL)
+SELECT post_id, text, created_at, lang, author_id, retweet_count, reply_count, like_count,
+       quote_count, impression_count, conversation_id, fetched_at, response_id,
+       CAST(times_seen AS BIGINT) AS times_seen
+FROM versions WHERE rn = 1
+"""
+
+KEYWORD_POST_SEARCH_SQL = """
+WITH merged AS (""" + MERGE_COLLECTED_POSTS_SQL + """)
+SELECT post_id, text FROM merged
+WHERE lang = 'en' AND regexp_matches(text,
+  '(^|[^A-Za-z0-9_])(machine learning|neural nets|data science|computer vision|robotics|chatbot|gpu|llm|ai)([^A-Za-z0-9_]|$)', 'i')
+"""

@@ -96,3 +96,42 @@ def empty_sentence_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def corpus_duplicate_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.duplicate_count(C.decode_corpus(_corpus(spark, base_dir)))
+
+
+# DuckDB statements of what some of these jobs return, over views named as the
+# input tables. Tests run them next to the Spark jobs.
+DECODED_CORPUS_DUCKDB = """
+WITH decoded AS (
+  SELECT line_no,
+         CASE regexp_replace(target, '^\\s+|\\s+$', '', 'g')
+              WHEN '0' THEN 'NEGATIVE' WHEN '2' THEN 'NEUTRAL' WHEN '4' THEN 'POSITIVE' END AS label,
+         text
+  FROM training_posts)
+"""
+
+DECODE_CORPUS_TARGETS_SQL = DECODED_CORPUS_DUCKDB + "SELECT line_no, label, text FROM decoded"
+
+DEDUPE_CORPUS_SQL = DECODED_CORPUS_DUCKDB + "SELECT DISTINCT label, text FROM decoded"
+
+CLASS_BALANCE_SQL = DECODED_CORPUS_DUCKDB + """
+SELECT label, CAST(count(*) AS BIGINT) AS n
+FROM (SELECT DISTINCT label, text FROM decoded) WHERE label IS NOT NULL GROUP BY label
+"""
+
+CORPUS_NULL_COUNTS_SQL = DECODED_CORPUS_DUCKDB + """
+SELECT 'line_no' AS column_name, CAST(count(*) FILTER (WHERE line_no IS NULL) AS BIGINT) AS nulls FROM decoded
+UNION ALL SELECT 'label', CAST(count(*) FILTER (WHERE label IS NULL) AS BIGINT) FROM decoded
+UNION ALL SELECT 'text', CAST(count(*) FILTER (WHERE text IS NULL) AS BIGINT) FROM decoded
+"""
+
+CORPUS_DUPLICATE_COUNT_SQL = DECODED_CORPUS_DUCKDB + """
+SELECT CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT label, text FROM decoded)) AS BIGINT)
+         AS duplicates
+FROM decoded
+"""
+
+PREVIEW_CORPUS_SQL = DECODED_CORPUS_DUCKDB + """
+SELECT d.line_no, t.target, d.label, d.text
+FROM decoded d JOIN training_posts t USING (line_no) ORDER BY line_no LIMIT 5
+"""

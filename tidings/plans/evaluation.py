@@ -120,3 +120,68 @@ def majority_class_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.select(
         majority.alias("majority_label"), "test_rows",
         F.when(F.col("test_rows") > 0, hits / F.col("test_rows")).alias("accuracy"))
+
+
+# DuckDB statements of what some of these jobs return, over views named as the
+# input tables. Tests run them next to the Spark jobs.
+GATE_MODEL_LABELS_SQL = """
+SELECT output_id, label, score,
+       CASE WHEN label IS NULL OR score IS NULL THEN NULL
+            WHEN label = 'POSITIVE' AND score > 0.7::DOUBLE THEN 'POSITIVE'
+            WHEN label = 'NEGATIVE' AND score > 0.7::DOUBLE THEN 'NEGATIVE'
+            ELSE 'NEUTRAL' END AS gated
+FROM classifier_outputs WHERE model = 'baseline'
+"""
+
+POSITIVE_PROBABILITY_DUCKDB = """
+WITH probs AS (
+  SELECT output_id, line_no, label, score,
+         CASE WHEN label IS NULL THEN NULL
+              WHEN starts_with(label, 'P') THEN score ELSE 1.0::DOUBLE - score END AS p
+  FROM classifier_outputs WHERE model = 'baseline')
+"""
+
+POSITIVE_PROBABILITY_SQL = POSITIVE_PROBABILITY_DUCKDB + "SELECT output_id, p FROM probs"
+
+BUCKET_PROBABILITY_SQL = POSITIVE_PROBABILITY_DUCKDB + """
+SELECT output_id,
+       CASE WHEN p IS NULL THEN NULL WHEN p <= 0.4::DOUBLE THEN 'NEGATIVE'
+            WHEN p >= 0.7::DOUBLE THEN 'POSITIVE' ELSE 'NEUTRAL' END AS three_way,
+       CASE WHEN p IS NULL THEN NULL WHEN p < 0.5::DOUBLE THEN 'NEGATIVE' ELSE 'POSITIVE' END AS binary
+FROM probs
+"""
+
+LOGIT_PREDICTIONS_SQL = """
+SELECT output_id, line_no,
+       CASE WHEN len(logits) > 0 THEN CAST(list_position(logits, list_max(logits)) - 1 AS INTEGER) END
+         AS pred_id,
+       CASE WHEN len(logits) > 0 THEN
+         CASE list_position(logits, list_max(logits)) - 1 WHEN 0 THEN 'NEGATIVE' WHEN 1 THEN 'POSITIVE' END
+       END AS pred_label
+FROM classifier_outputs WHERE model = 'finetuned'
+"""
+
+BASELINE_PAIRS_DUCKDB = """
+WITH pairs AS (
+  SELECT CASE regexp_replace(t.target, '^\\s+|\\s+$', '', 'g')
+              WHEN '0' THEN 'NEGATIVE' WHEN '2' THEN 'NEUTRAL' WHEN '4' THEN 'POSITIVE' END AS truth,
+         o.label AS prediction
+  FROM classifier_outputs o JOIN training_posts t USING (line_no)
+  WHERE o.model = 'baseline'),
+valid AS (SELECT * FROM pairs WHERE truth IS NOT NULL AND prediction IS NOT NULL)
+"""
+
+BASELINE_ACCURACY_SQL = BASELINE_PAIRS_DUCKDB + """
+SELECT CAST(count(*) AS BIGINT) AS pairs,
+       CAST(count(*) FILTER (WHERE truth = prediction) AS BIGINT) AS correct,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE truth = prediction) / count(*)::DOUBLE END
+         AS accuracy
+FROM valid
+"""
+
+BASELINE_CONFUSION_MATRIX_SQL = BASELINE_PAIRS_DUCKDB + """
+, classes(c) AS (VALUES ('POSITIVE'), ('NEGATIVE'), ('NEUTRAL'))
+SELECT t.c AS truth, p.c AS predicted,
+       CAST((SELECT count(*) FROM valid v WHERE v.truth = t.c AND v.prediction = p.c) AS BIGINT) AS n
+FROM classes t, classes p
+"""

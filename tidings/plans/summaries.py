@@ -9,6 +9,7 @@ from tidings.operators import approx as A
 from tidings.operators import posts as P
 from tidings.operators import summaries as S
 from tidings.plans.common import enriched, records
+from tidings.plans.posts import VALID_POSTS_DUCKDB
 from tidings.schemas import TABLES
 from tidings.sources.tables import read_table
 
@@ -93,3 +94,35 @@ def table_shapes(spark: SparkSession, base_dir: str) -> DataFrame:
     for shape in shapes[1:]:
         out = out.unionByName(shape)
     return out
+
+
+# DuckDB statements of what some of these jobs return, over views named as the
+# input tables. Tests run them next to the Spark jobs.
+HASHTAG_COUNTS_SQL = VALID_POSTS_DUCKDB + """
+, tags AS (
+  SELECT unnest(list_filter(string_split(tweet, ' '), lambda x: starts_with(x, '#'))) AS hashtag
+  FROM posts)
+SELECT hashtag, CAST(count(*) AS BIGINT) AS n FROM tags GROUP BY hashtag
+"""
+
+TOP_HASHTAGS_SQL = """
+WITH counts AS (""" + HASHTAG_COUNTS_SQL + """)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, hashtag) AS INTEGER) AS rank, hashtag, n
+FROM counts ORDER BY n DESC, hashtag LIMIT 10
+"""
+
+TABLE_SHAPES_SQL = """
+WITH cols AS (
+  SELECT table_name, CAST(count(*) AS INTEGER) AS n_columns
+  FROM information_schema.columns GROUP BY table_name)
+SELECT s.table_name, s.n_rows, c.n_columns FROM (
+  SELECT 'post_messages' AS table_name, CAST(count(*) AS BIGINT) AS n_rows FROM post_messages
+  UNION ALL SELECT 'service_replies', count(*) FROM service_replies
+  UNION ALL SELECT 'post_exports', count(*) FROM post_exports
+  UNION ALL SELECT 'search_responses', count(*) FROM search_responses
+  UNION ALL SELECT 'training_posts', count(*) FROM training_posts
+  UNION ALL SELECT 'classifier_outputs', count(*) FROM classifier_outputs
+  UNION ALL SELECT 'sentiment_lexicon', count(*) FROM sentiment_lexicon
+  UNION ALL SELECT 'stop_words', count(*) FROM stop_words) s
+JOIN cols c USING (table_name)
+"""
