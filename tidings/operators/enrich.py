@@ -29,7 +29,9 @@ Scorer = Callable[[DataFrame], DataFrame]
 def lexicon_scorer(entries: dict[str, float]) -> Scorer:
     """Label cleaned text positive / negative / neutral by summed word polarity."""
     def score(df: DataFrame) -> DataFrame:
-        return df.withColumn("label", S.polarity_label(S.polarity(F.col("cleaned_tweet"), entries)))
+        # Polarity is its own column so the label's two comparisons share one sum.
+        scored = df.withColumn("polarity", S.polarity(F.col("cleaned_tweet"), entries))
+        return scored.withColumn("label", S.polarity_label(F.col("polarity")))
     return score
 
 

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tidings.operators.corpus import stop_list
 from tidings.operators.enrich import enrich_posts, lexicon_scorer
 from tidings.operators.sentiment import lexicon_entries
-from tidings.sources.tables import read_table
+from tidings.sources.tables import read_table, spread
 
 
 def records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "post_messages")
+    """The record table, spread over the cluster's cores if the scan is narrow."""
+    return spread(read_table(spark, base_dir, "post_messages"))
 
 
 def lexicon(spark: SparkSession, base_dir: str) -> dict[str, float]:

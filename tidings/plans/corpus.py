@@ -9,11 +9,12 @@ from tidings.operators import corpus as C
 from tidings.plans.common import english_stop_words
 from tidings.session import new_run_dir
 from tidings.sources.files import read_corpus_csv, write_corpus
-from tidings.sources.tables import read_table
+from tidings.sources.tables import read_table, spread
 
 
 def _corpus(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "training_posts")
+    """The labelled corpus, spread over the cluster's cores if the scan is narrow."""
+    return spread(read_table(spark, base_dir, "training_posts"))
 
 
 def decode_corpus_targets(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,15 +84,19 @@ def encode_corpus_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def empty_sentence_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Empty sentences among labelled distinct rows, before and after the drop."""
+    """Empty sentences among labelled distinct rows, before and after the empty-row drop.
+
+    One pass over the distinct rows: ``before`` counts labelled rows whose
+    sentence is empty; ``after`` counts empty sentences among the rows the
+    corpus job keeps (those with non-empty sentences), so it is 0.
+    """
     stop = english_stop_words(spark, base_dir)
     rows = C.distinct_rows(C.decode_corpus(_corpus(spark, base_dir)))
-    before = rows.where(F.col("label").isNotNull()).agg(
-        F.count_if(C.process_text(F.col("text"), stop) == "").alias("before"))
-    # After the drop no sentence is empty by construction; counted to show it.
-    after = C.prepare_corpus(_corpus(spark, base_dir), stop) \
-        .agg(F.count_if(F.col("sentence") == "").alias("after"))
-    return before.select("before", F.lit(after.scalar()).cast("bigint").alias("after"))
+    sentence = C.process_text(F.col("text"), stop)
+    labelled = F.col("label").isNotNull()
+    kept = labelled & (sentence != "")
+    return rows.agg(F.count_if(labelled & (sentence == "")).alias("before"),
+                    F.count_if(kept & (sentence == "")).alias("after"))
 
 
 def corpus_duplicate_count(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tidings.operators.enrich import enrich_typed, lexicon_scorer
 from tidings.operators.exports import published_messages
 from tidings.plans.common import lexicon
 from tidings.sources.messages import message_value
-from tidings.sources.tables import read_table
+from tidings.sources.tables import read_table, spread
 
 MESSAGE_FIELDS = ("user", "tweet", "created_at", "followers_count", "retweet_count",
                   "favorite_count")
@@ -30,6 +30,6 @@ def message_payloads(messages: DataFrame) -> DataFrame:
 
 def enrich_exported_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export rows published as messages, then enriched as the stream job would."""
-    msgs = published_messages(read_table(spark, base_dir, "post_exports"))
+    msgs = published_messages(spread(read_table(spark, base_dir, "post_exports")))
     typed = msgs.withColumn("created_at", parse_post_time(F.col("file_created_at")))
     return enrich_typed(typed, lexicon_scorer(lexicon(spark, base_dir)), keep=("export_file",))

@@ -32,3 +32,17 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
     if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
     return reader.parquet(path)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin the rows when a scan yields fewer partitions than the cluster has cores.
+
+    A table stored as one large row group is read by a single task, which would
+    leave the text-heavy work (JSON parsing, regex cleaning) on one core. A
+    large table already arrives in many splits and is returned unchanged, so
+    no shuffle is added where the scan itself is parallel.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
