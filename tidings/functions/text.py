@@ -82,9 +82,8 @@ def clean_text_sql(text_sql: str, unicode: bool = False) -> str:
 def remove_stop_words_sql(cleaned_sql: str, stop_words: list[str]) -> str:
     """Spark SQL form of :func:`remove_stop_words`."""
     stop = ", ".join(_sql_string(w) for w in sorted(set(stop_words)))
-    stop_array = f"array({stop})" if stop else "cast(array() as array<string>)"
-    return (f"array_join(filter(split({cleaned_sql}, ' '), "
-            f"w -> w <> '' AND NOT array_contains({stop_array}, w)), ' ')")
+    keep = f" AND NOT w IN ({stop})" if stop else ""
+    return f"array_join(filter(split({cleaned_sql}, ' '), w -> w <> ''{keep}), ' ')"
 
 
 def words(cleaned: Column) -> Column:
@@ -96,10 +95,13 @@ def remove_stop_words(cleaned: Column, stop_words: list[str]) -> Column:
     """Words of cleaned text not in ``stop_words``, rejoined with single spaces.
 
     Order and repeats are kept; matching is exact. ``stop_words`` is a bounded
-    reference list (checked by the caller), held as one array literal.
+    reference list (checked by the caller). The membership test is an ``IN``
+    list, which the optimizer turns into a hash-set lookup.
     """
-    stop = F.array(*[F.lit(w) for w in sorted(set(stop_words))]).cast("array<string>")
-    kept = F.filter(words(cleaned), lambda w: ~F.array_contains(stop, w))
+    stop = sorted(set(stop_words))
+    if not stop:
+        return F.array_join(words(cleaned), " ")
+    kept = F.filter(words(cleaned), lambda w: ~w.isin(*stop))
     return F.array_join(kept, " ")
 
 
