@@ -54,8 +54,7 @@ def test_odd_users_match_plain_python(spark, odd_dir):
 
 def test_merge_is_order_free_and_idempotent(spark, odd_dir):
     responses = read_table(spark, odd_dir, "search_responses")
-    posts = Q.response_posts(responses).join(responses.select("response_id", "fetched_at"),
-                                             "response_id")
+    posts = Q.response_posts(responses, carry=("fetched_at",))
     once = Q.merge_posts(posts)
     twice = Q.merge_posts(posts.unionByName(posts.orderBy(F.rand(7))))
     cols = [c for c in once.columns if c != "times_seen"]

@@ -22,15 +22,20 @@ USER_FIELDS = ("id", "username", "name", "verified", "profile_image_url", "locat
 AUTHOR_COLUMNS = ("username", "name", "verified", "profile_image_url", "location")
 
 
-def response_posts(responses: DataFrame, with_metrics_flag: bool = False) -> DataFrame:
-    """One row per non-null element of ``data`` with its 0-based position; metrics lifted."""
-    exploded = responses.select("response_id", F.posexplode("data").alias("position", "p"))
+def response_posts(responses: DataFrame, with_metrics_flag: bool = False,
+                   carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per non-null element of ``data`` with its 0-based position; metrics lifted.
+
+    ``carry`` names response columns (e.g. ``fetched_at``) copied onto each post.
+    """
+    exploded = responses.select("response_id", *carry,
+                                F.posexplode("data").alias("position", "p"))
     extra = [F.col("p.public_metrics").isNotNull().alias("has_metrics")] if with_metrics_flag else []
     return exploded.where(F.col("p").isNotNull()).select(
         "response_id", F.col("position").cast("int").alias("position"),
         F.col("p.id").alias("post_id"), "p.text", "p.created_at", "p.lang", "p.source",
         *[F.col(f"p.public_metrics.{m}").alias(m) for m in METRIC_FIELDS],
-        "p.geo", "p.conversation_id", "p.reply_settings", "p.author_id", *extra)
+        "p.geo", "p.conversation_id", "p.reply_settings", "p.author_id", *carry, *extra)
 
 
 def _last_entry_per_id(users: Column) -> Column:

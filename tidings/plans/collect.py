@@ -61,9 +61,7 @@ def collect_search_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merge_collected_posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    responses = _responses(spark, base_dir)
-    posts = Q.response_posts(responses).join(
-        responses.select("response_id", "fetched_at"), "response_id")
+    posts = Q.response_posts(_responses(spark, base_dir), carry=("fetched_at",))
     return Q.merge_posts(posts)
 
 

@@ -64,10 +64,9 @@ def class_balance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def preview_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first five lines with their stored and decoded labels."""
-    corpus = _corpus(spark, base_dir)
-    first = corpus.orderBy("line_no").limit(5)
-    return C.decode_corpus(first).join(first.select("line_no", "target"), "line_no") \
-        .select("line_no", "target", "label", "text")
+    from tidings.functions.labels import decode_target
+    first = read_table(spark, base_dir, "training_posts").orderBy("line_no").limit(5)
+    return first.select("line_no", "target", decode_target(F.col("target")).alias("label"), "text")
 
 
 def holdout_split(spark: SparkSession, base_dir: str) -> DataFrame:
