@@ -113,3 +113,30 @@ def test_dedupe_keeps_one_per_position(spark, odd_dir):
     keys = ["topic", "msg_partition", "msg_offset"]
     assert out.count() == recs.select(*keys).distinct().count()
     assert out.groupBy(*keys).count().where("count > 1").count() == 0
+
+
+def test_hourly_and_author_summaries(spark, odd_dir):
+    from tidings.plans import summaries
+    con = duckdb.connect()
+    lex = B.lexicon(con.sql(f"select word, polarity from '{odd_dir}/sentiment_lexicon.parquet'").fetchall())
+    hourly, tags = collections.Counter(), collections.Counter()
+    for (payload,) in con.sql(f"select payload from '{odd_dir}/post_messages.parquet'").fetchall():
+        f = B.parse_fields(payload)
+        if f is None:
+            continue
+        ts = B.post_time(f["created_at"])
+        if ts is not None:
+            hour = ts.replace(minute=0, second=0, microsecond=0, tzinfo=None)
+            hourly[(hour, B.sentiment(B.clean_ascii(f["tweet"]), lex))] += 1
+        if f["user"] is not None:
+            for t in B.hashtags(f["tweet"]):
+                tags[(f["user"], t)] += 1
+    got = {(r.hour, r.sentiment): r.n for r in summaries.hourly_sentiment_counts(spark, odd_dir).collect()}
+    assert got == dict(hourly)
+    per_user = collections.defaultdict(list)
+    for (user, tag), n in tags.items():
+        per_user[user].append((-n, tag))
+    expected = {(u, i + 1, t, -n) for u, lst in per_user.items()
+                for i, (n, t) in enumerate(sorted(lst)[:3])}
+    got = {(r.user, r.rank, r.hashtag, r.n) for r in summaries.author_top_hashtags(spark, odd_dir).collect()}
+    assert got == expected

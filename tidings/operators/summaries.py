@@ -100,3 +100,28 @@ def null_and_empty_counts(df: DataFrame, typed: dict, fields: list[str]) -> Data
                                    F.col(f"{f}__nulls").alias("nulls"),
                                    F.col(f"{f}__empties").alias("empties")) for f in fields])
     return df.agg(*aggs).select(F.inline(per_field))
+
+
+def hourly_sentiment_counts(enriched: DataFrame) -> DataFrame:
+    """Posts per UTC hour of posting and sentiment; posts without a valid time are left out.
+
+    Late arrivals count in the hour they were posted, not the hour they arrived.
+    """
+    dated = enriched.where(F.col("created_at").isNotNull())
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("created_at") / 3600) * 3600)
+    return (dated.groupBy(hour.alias("hour"), "sentiment")
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def author_top_hashtags(enriched: DataFrame, k: int = 3) -> DataFrame:
+    """Each author's ``k`` most used tags (ties by tag), with occurrence counts.
+
+    Tags are first counted per (author, tag) with a partial aggregate, so a
+    prolific author contributes one row per distinct tag, not per post, to the
+    per-author ranking window.
+    """
+    counts = (tag_occurrences(enriched.where(F.col("user").isNotNull()), "user")
+              .groupBy("user", "hashtag").agg(F.count(F.lit(1)).alias("n")))
+    order = Window.partitionBy("user").orderBy(F.desc("n"), F.asc("hashtag"))
+    ranked_tags = counts.withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked_tags.where(F.col("rank") <= k).select("user", "rank", "hashtag", "n")

@@ -126,3 +126,13 @@ SELECT s.table_name, s.n_rows, c.n_columns FROM (
   UNION ALL SELECT 'stop_words', count(*) FROM stop_words) s
 JOIN cols c USING (table_name)
 """
+
+
+def hourly_sentiment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts per UTC hour of posting and sentiment, for trend charts with late arrivals."""
+    return S.hourly_sentiment_counts(enriched(spark, base_dir))
+
+
+def author_top_hashtags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each author's three most used hashtags."""
+    return S.author_top_hashtags(_tagged(spark, base_dir), 3)
