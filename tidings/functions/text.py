@@ -95,7 +95,7 @@ def remove_stop_words(cleaned: Column, stop_words: list[str]) -> Column:
     """Words of cleaned text not in ``stop_words``, rejoined with single spaces.
 
     Order and repeats are kept; matching is exact. ``stop_words`` is a bounded
-    reference list (checked by the caller). The membership test is an ``IN``
+    word list (checked by the caller). The membership test is an ``IN``
     list, which the optimizer turns into a hash-set lookup.
     """
     stop = sorted(set(stop_words))

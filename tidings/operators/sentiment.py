@@ -1,6 +1,6 @@
 """Sentiment: the word-polarity lexicon scorer and the engagement weight.
 
-The lexicon is a bounded reference list. It is normalised (lower case, trimmed,
+The lexicon is a bounded word list. It is normalised (lower case, trimmed,
 repeated words averaged, null polarity ignored) in Spark, its size is checked,
 and it is then held as one map literal so scoring stays a stateless, narrow
 expression that works the same on a stream. A list above the bound is scored
