@@ -140,3 +140,26 @@ def test_hourly_and_author_summaries(spark, odd_dir):
                 for i, (n, t) in enumerate(sorted(lst)[:3])}
     got = {(r.user, r.rank, r.hashtag, r.n) for r in summaries.author_top_hashtags(spark, odd_dir).collect()}
     assert got == expected
+
+
+def test_large_lexicon_join_path_equals_map_path(spark, odd_dir):
+    from tidings.functions.text import clean_text
+    from tidings.operators.sentiment import polarity, polarity_by_join
+    lexicon = read_table(spark, odd_dir, "sentiment_lexicon")
+    entries = lexicon_entries(lexicon)
+    posts = (P.parse_posts(read_table(spark, odd_dir, "post_messages"))
+             .select(F.monotonically_increasing_id().alias("row_id"),
+                     clean_text(F.col("tweet")).alias("cleaned"))
+             .cache())
+    by_map = {r.row_id: r.p for r in posts.select("row_id", polarity(F.col("cleaned"), entries)
+                                                  .alias("p")).collect()}
+    by_join = {r.row_id: r.polarity for r in polarity_by_join(posts, "row_id", "cleaned", lexicon).collect()}
+    assert by_map == by_join
+
+
+def test_dashboard_tick_without_store_gives_three_empty_results(spark, scratch):
+    from tidings.plans.streams import dashboard_tick
+    results = dashboard_tick(spark, f"{scratch}/missing")
+    assert len(results) == 3 and all(r.count() == 0 for r in results)
+    spark.createDataFrame([("x",)], "sentiment string").write.parquet(f"{scratch}/partial")
+    assert all(r.count() == 0 for r in dashboard_tick(spark, f"{scratch}/partial"))
