@@ -13,7 +13,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidings.functions.labels import reply_sentiment
 from tidings.functions.text import clean_text, hashtags
 from tidings.operators import sentiment as S
 from tidings.operators.posts import parse_posts, type_posts
