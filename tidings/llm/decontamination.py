@@ -73,7 +73,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                  .select("text_key", "w.window", "w.place"))
     met = kept(looked_up.join(wanted, "window")
                .select("text_key", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).distinct(), "met")
-    candidates = kept(texts.join(met, "text_key").select(
+    # The list of matches grows with the documents, so it is sorted, never broadcast.
+    candidates = kept(texts.join(met.hint("merge"), "text_key").select(
         "doc_id", "item_id", "text_key", "shift", template(F.col("text")).alias("words"),
         slot_values(F.col("text")).alias("slots")), "candidates")
     return (candidates.join(items, "item_id")
@@ -87,7 +88,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def uncontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that leak no benchmark item, with all their columns."""
     leaks = kept(benchmark_leaks(docs, benchmark).select(F.col("text_key").alias("leak")).distinct(), "leaks")
-    return docs.join(leaks, F.xxhash64(docs["text"]) == leaks["leak"], "left_anti")
+    return docs.join(leaks.hint("merge"), F.xxhash64(docs["text"]) == leaks["leak"], "left_anti")
 
 
 def leaked_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -169,7 +169,8 @@ def near_copy_groups(docs: DataFrame, width: int = 5, threshold: int = 80) -> Da
     members = members.join(blocks, "component").select(
         F.col("node").alias("doc_id"), "component", "blocks",
         F.pmod(F.xxhash64("node"), "blocks").alias("block"))
-    tasks = (texts.join(members, "doc_id")
+    # The list of members grows with the documents, so it is sorted, never broadcast.
+    tasks = (texts.join(members.hint("merge"), "doc_id")
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
 
@@ -202,4 +203,4 @@ def without_near_copies(docs: DataFrame) -> DataFrame:
     and repeated rows of one that stays are all kept.
     """
     dropped = near_copy_groups(docs).where(~F.col("kept")).select(F.col("doc_id").alias("copy")).distinct()
-    return docs.join(kept(dropped, "copies"), F.col("doc_id") == F.col("copy"), "left_anti")
+    return docs.join(kept(dropped, "copies").hint("merge"), F.col("doc_id") == F.col("copy"), "left_anti")
