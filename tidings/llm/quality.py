@@ -22,7 +22,7 @@ from tidings.llm.storage import corpus_table
 from tidings.llm.words import Words, mix, sliced, split_words
 
 #: Labelled documents of each class to fit on.
-PER_CLASS = 3000
+PER_CLASS = 2000
 BUCKET_BITS = 14
 DIMENSIONS = 24
 HIDDEN = 32

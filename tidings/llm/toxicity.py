@@ -26,7 +26,7 @@ from tidings.llm.storage import corpus_table
 from tidings.llm.words import Words, sliced, split_words
 
 #: Labelled documents of each class to fit on.
-PER_CLASS = 1500
+PER_CLASS = 1000
 BUCKET_BITS = 18
 #: Words whose recursions run side by side, and those run before them to forget the cut.
 CHUNK, RUN_UP = 256, 64
@@ -42,7 +42,7 @@ def word_features(words: Words) -> np.ndarray:
     """One row of buckets for each kind of feature, one column for each word."""
     shift = np.uint64(64 - BUCKET_BITS)
     kinds = [words.hashes(), words.hashes(first=4), words.hashes(first=6)]
-    return np.stack([(hashes >> shift).astype(np.int64) + (k << BUCKET_BITS) for k, hashes in enumerate(kinds)])
+    return np.stack([(hashes >> shift).astype(np.int32) + np.int32(k << BUCKET_BITS) for k, hashes in enumerate(kinds)])
 
 
 def _messages(odds: np.ndarray, first: np.ndarray, start: float, moves: np.ndarray) -> np.ndarray:
@@ -167,9 +167,9 @@ def fit_toxicity(sample: Sample, steps: int = 40) -> ToxicityModel:
         squares += slope ** 2
         weights += 0.7 * slope / np.sqrt(squares)
         past, rest = (odds * before)[inner - 1], (odds * after)[inner]
-        pairs = np.stack([np.full(len(inner), model.moves[0, 0]), model.moves[0, 1] * rest,
-                          model.moves[1, 0] * past, model.moves[1, 1] * past * rest])
-        slope = seen - (pairs / pairs.sum(axis=0)).mean(axis=1).reshape(2, 2) if len(inner) else seen
+        whole = model.moves[0, 0] + model.moves[0, 1] * rest + past * (model.moves[1, 0] + model.moves[1, 1] * rest)
+        held = np.array([[np.sum(1 / whole), np.sum(rest / whole)], [np.sum(past / whole), np.sum(past * rest / whole)]])
+        slope = seen - model.moves * held / max(1, len(inner))
         move_squares += slope ** 2
         moves = np.clip(moves + 0.1 * slope / np.sqrt(move_squares), -1, 1)
         model.moves = np.exp(moves)
