@@ -142,19 +142,33 @@ def test_hourly_and_author_summaries(spark, odd_dir):
     assert got == expected
 
 
-def test_large_lexicon_join_path_equals_map_path(spark, odd_dir):
-    from tidings.functions.text import clean_text
-    from tidings.operators.sentiment import polarity, polarity_by_join
-    lexicon = read_table(spark, odd_dir, "sentiment_lexicon")
-    entries = lexicon_entries(lexicon)
-    posts = (P.parse_posts(read_table(spark, odd_dir, "post_messages"))
-             .select(F.monotonically_increasing_id().alias("row_id"),
-                     clean_text(F.col("tweet")).alias("cleaned"))
-             .cache())
-    by_map = {r.row_id: r.p for r in posts.select("row_id", polarity(F.col("cleaned"), entries)
-                                                  .alias("p")).collect()}
-    by_join = {r.row_id: r.polarity for r in polarity_by_join(posts, "row_id", "cleaned", lexicon).collect()}
-    assert by_map == by_join
+def test_large_lexicon_scores_like_plain_python(spark):
+    from tidings.operators.sentiment import polarity
+    entries = {f"word{k}": (k % 7 - 3) / 4 for k in range(25_000)} | {"": 5.0, "it's \\ é": 1.0}
+    texts = [" ".join(f"word{(k * 37 + j) % 26_000}" for j in range(9)) for k in range(200)] + ["", "word1 none word1"]
+    got = (spark.createDataFrame([(t,) for t in texts], "t string")
+           .select("t", polarity(F.col("t"), entries).alias("p")).collect())
+    assert all(abs(r.p - sum(entries.get(w, 0.0) for w in r.t.split(" "))) < 1e-6 for r in got)
+
+
+def test_only_standard_json_objects_are_posts(spark):
+    # Payloads made up for the test.
+    cases = {'{"tweet":"a"}': "valid", "{'tweet':'a'}": "not_json", '{"tweet":"a\tb"}': "not_json",
+             '{"tweet":"a"} x': "not_json", '{"tweet":"a"}}': "not_json", '{"x":1,"x":2}': "no_tweet",
+             '{"x":1,"x":2,"tweet":"hi"}': "valid", '[{"tweet":"a"}]': "not_object", " null ": "not_object",
+             "5": "not_object", "": "not_json", '{"tweet":"a","x":NaN}': "not_json", ' {"tweet":null} ': "no_tweet"}
+    records = spark.createDataFrame([(0, k, None, text.encode()) for k, text in enumerate(cases)],
+                                    "msg_partition int, msg_offset long, broker_ts timestamp, payload binary")
+    got = {r.msg_offset: r.outcome for r in P.classify_records(records).collect()}
+    assert got == dict(enumerate(cases.values()))
+    assert P.parse_posts(records).count() == 2
+
+
+def test_typed_values_reject_a_trailing_line_break(spark):
+    from tidings.functions.values import parse_count, parse_post_time
+    row = spark.range(1).select(parse_count(F.lit("12\n")).alias("a"), parse_count(F.lit("12")).alias("b"),
+                                parse_post_time(F.lit("2026-01-05T08:09:10Z\n")).alias("c")).first()
+    assert (row.a, row.b, row.c) == (None, 12, None)
 
 
 def test_dashboard_tick_without_store_gives_three_empty_results(spark, scratch):

@@ -18,14 +18,15 @@ _KEY = "(?:'[^'\\\\]*'|\"[^\"\\\\]*\")"
 _VALUE = "(?:[+-]?[0-9]+|None|True|False|null)"
 _PAIR = f"{_KEY}{_WS}:{_WS}{_VALUE}"
 FLAT_DICT = f"^{_WS}\\{{{_WS}(?:{_PAIR}(?:{_WS},{_WS}{_PAIR})*{_WS},?)?{_WS}\\}}{_WS}$"
-_PAIR_GROUPS = f"['\"]([^'\"]*)['\"]{_WS}:{_WS}([+-]?[0-9]+|None|True|False|null)"
+_PAIR_GROUPS = f"(?:'([^'\\\\]*)'|\"([^\"\\\\]*)\"){_WS}:{_WS}({_VALUE})"
 
 
 def metric_pairs(cell: Column) -> Column:
     """Array of (key, value-text) structs of a well-formed cell, else an empty array."""
     ok = F.coalesce(cell.rlike(FLAT_DICT), F.lit(False))
-    keys = F.regexp_extract_all(cell, F.lit(_PAIR_GROUPS), 1)
-    values = F.regexp_extract_all(cell, F.lit(_PAIR_GROUPS), 2)
+    keys = F.zip_with(F.regexp_extract_all(cell, F.lit(_PAIR_GROUPS), 1),
+                      F.regexp_extract_all(cell, F.lit(_PAIR_GROUPS), 2), F.concat)
+    values = F.regexp_extract_all(cell, F.lit(_PAIR_GROUPS), 3)
     pairs = F.arrays_zip(keys.alias("key"), values.alias("value"))
     empty = F.array().cast("array<struct<key:string,value:string>>")
     return F.when(ok, pairs).otherwise(empty)

@@ -1,9 +1,10 @@
 """Post record payloads: JSON objects of six post fields, carried as bytes.
 
 A record is valid when its payload is UTF-8 JSON whose top level is an object
-holding a non-null ``tweet``. Fields are extracted as text in one parse with
-``json_tuple``: strings are unescaped, numbers and booleans keep their JSON
-text, nested values come back as JSON text.
+holding a non-null ``tweet``. The standard is strict: single quotes, raw control
+characters, ``NaN`` and text after the object are errors. One parse checks a payload
+and extracts its fields as text: strings are unescaped, nested values come back
+as JSON text, and the last of repeated keys counts.
 """
 
 from __future__ import annotations
@@ -27,24 +28,35 @@ def readable_payload(payload: Column) -> Column:
     return F.make_valid_utf8(payload.cast("string"))
 
 
-def extract_fields(payload: Column, fields=POST_FIELDS) -> Column:
-    """A ``json_tuple`` generator over the payload; invalid UTF-8 yields nulls."""
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _inside_object(payload: Column, schema: str) -> Column:
+    """The payload parsed as the value in a list of one object, so that text after it is an error."""
     text = payload.cast("string")
-    safe = F.when(F.is_valid_utf8(text), text)
-    return F.json_tuple(safe, *fields)
+    wrapped = F.concat(F.lit('[{"post":'), F.when(F.is_valid_utf8(text), text), F.lit("}]"))
+    return F.from_json(wrapped, f"array<struct<post: {schema}>>", STRICT)
 
 
-def rejection_reason(payload: Column, tweet: Column) -> Column:
-    """Why a record yields no post, or ``valid``.
+def post_fields(payload: Column, fields=POST_FIELDS) -> Column:
+    """The fields of a JSON object as a struct, null for anything else.
 
-    ``tweet`` is the extracted tweet field. The full JSON parse is only
-    evaluated for the rare records that have no tweet.
+    It is a generator with one row for each row: Spark then doesn't repeat the
+    parse for filters on the fields.
     """
-    text = payload.cast("string")
-    parsed = F.try_parse_json(F.when(F.is_valid_utf8(text), text))
-    kind = F.schema_of_variant(parsed)
+    kinds = ", ".join(f"`{name}`: string" for name in fields)
+    return F.inline_outer(_inside_object(payload, f"struct<{kinds}>"))
+
+
+def rejection_reason(payload: Column, post: Column) -> Column:
+    """Why a record yields no post, or ``valid``; ``post`` comes from :func:`post_fields`.
+
+    Only records without an object are parsed again, as any JSON value.
+    """
+    value = F.get(_inside_object(payload, "string"), F.lit(0))["post"]
+    is_null = payload.cast("string").rlike("^[ \\t\\r\\n]*null[ \\t\\r\\n]*\\z")
     return (F.when(payload.isNull(), F.lit(NULL_PAYLOAD))
-            .when(tweet.isNotNull(), F.lit(VALID))
-            .when(parsed.isNull(), F.lit(NOT_JSON))
-            .when(~kind.startswith("OBJECT"), F.lit(NOT_OBJECT))
-            .otherwise(F.lit(NO_TWEET)))
+            .when(post["tweet"].isNotNull(), F.lit(VALID))
+            .when(post.isNotNull(), F.lit(NO_TWEET))
+            .when(value.isNotNull() | is_null, F.lit(NOT_OBJECT))
+            .otherwise(F.lit(NOT_JSON)))

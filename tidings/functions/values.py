@@ -9,12 +9,12 @@ _D2 = "[0-9]{2}"
 _FRACTION = "(\\.[0-9]{1,6})?"
 # 2026-01-05T08:09:10.123Z and 2026-01-05 08:09:10.123456 (both UTC).
 ISO_TIME = (f"^[0-9]{{4}}-{_D2}-{_D2}(T{_D2}:{_D2}:{_D2}{_FRACTION}Z"
-            f"| {_D2}:{_D2}:{_D2}{_FRACTION})$")
+            f"| {_D2}:{_D2}:{_D2}{_FRACTION})\\z")
 # Mon Jan 05 08:09:10 +0000 2026, with English abbreviations.
 WEEKDAYS = "Mon|Tue|Wed|Thu|Fri|Sat|Sun"
 MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
-LEGACY_TIME = f"^({WEEKDAYS}) ({MONTHS}) {_D2} {_D2}:{_D2}:{_D2} \\+0000 [0-9]{{4}}$"
-INTEGER_TEXT = "^[+-]?[0-9]+$"
+LEGACY_TIME = f"^({WEEKDAYS}) ({MONTHS}) {_D2} {_D2}:{_D2}:{_D2} \\+0000 [0-9]{{4}}\\z"
+INTEGER_TEXT = "^[+-]?[0-9]+\\z"
 
 
 def _timestamp(year, month, day, hour, minute, second, fraction) -> Column:

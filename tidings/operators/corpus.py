@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from tidings.functions.labels import LABEL_IDS, decode_target, label_to_id
 from tidings.functions.text import clean_text, remove_stop_words, trim_space
 
-# Largest stop list held as an array literal.
-STOP_LIST_MAX_WORDS = 10_000
 SPLIT_SEED = 42
 TEST_FRACTION = 0.1
 
@@ -30,14 +28,11 @@ def distinct_rows(decoded: DataFrame) -> DataFrame:
     return decoded.select("label", "text").distinct()
 
 
-def stop_list(stop_words: DataFrame, lang: str = "en",
-              max_words: int = STOP_LIST_MAX_WORDS) -> list[str]:
-    """The stop words of one language, lower-cased and trimmed, with a size check."""
+def stop_list(stop_words: DataFrame, lang: str = "en") -> list[str]:
+    """The stop words of one language, lower-cased and trimmed."""
     words = (stop_words.where(F.col("lang") == lang)
              .select(F.lower(trim_space(F.col("word"))).alias("w"))
-             .distinct().limit(max_words + 1).collect())
-    if len(words) > max_words:
-        raise ValueError(f"stop list for {lang!r} has more than {max_words} words")
+             .distinct().collect())
     return [r["w"] for r in words]
 
 
@@ -49,8 +44,9 @@ def process_text(text, stop: list[str]):
 def prepare_corpus(corpus: DataFrame, stop: list[str]) -> DataFrame:
     """(labels, sentence) rows ready for training; no empty sentence, no null label."""
     rows = distinct_rows(decode_corpus(corpus)).where(F.col("label").isNotNull())
+    # A generator keeps the filter below from being pushed under the distinct, where it would clean every text twice.
     prepared = rows.select(F.col("label").alias("labels"),
-                           process_text(F.col("text"), stop).alias("sentence"))
+                           F.explode(F.array(process_text(F.col("text"), stop))).alias("sentence"))
     return prepared.where(F.col("sentence") != "")
 
 

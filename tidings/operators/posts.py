@@ -18,8 +18,8 @@ COUNT_FIELDS = ("followers_count", "retweet_count", "favorite_count")
 
 def extract_posts(records: DataFrame, keep=("msg_partition", "msg_offset", "broker_ts")) -> DataFrame:
     """Every record with the six post fields extracted as text (nulls when invalid)."""
-    return records.select(*keep, "payload",
-                          P.extract_fields(F.col("payload")).alias(*P.POST_FIELDS))
+    return records.select(*keep, "payload", P.post_fields(F.col("payload")).alias("post")).select(
+        *keep, "payload", "post.*")
 
 
 def parse_posts(records: DataFrame,
@@ -40,8 +40,8 @@ def type_posts(posts: DataFrame) -> DataFrame:
 def classify_records(records: DataFrame) -> DataFrame:
     """Every record with its validation outcome (``valid`` or a rejection reason)."""
     extracted = records.select("msg_partition", "msg_offset", "broker_ts", "payload",
-                               P.extract_fields(F.col("payload"), ("tweet",)).alias("tweet"))
-    return extracted.withColumn("outcome", P.rejection_reason(F.col("payload"), F.col("tweet")))
+                               P.post_fields(F.col("payload"), ("tweet",)).alias("post"))
+    return extracted.withColumn("outcome", P.rejection_reason(F.col("payload"), F.col("post")))
 
 
 def quarantine(records: DataFrame) -> DataFrame:

@@ -1,21 +1,24 @@
 """Sentiment: the word-polarity lexicon scorer and the engagement weight.
 
-The lexicon is a bounded word list. It is normalised (lower case, trimmed,
-repeated words averaged, null polarity ignored) in Spark, its size is checked,
-and it is then held as one map literal so scoring stays a stateless, narrow
-expression that works the same on a stream. A list above the bound is scored
-with an explode, a size-checked broadcast join and a re-aggregation instead.
+The lexicon is a list of a language's words. It is normalised (lower case, trimmed,
+repeated words averaged, null polarity ignored) in Spark and then held as a hash
+table inside the scoring expression. Scoring is thus a narrow expression that works the
+same on a stream, and a word costs one lookup however long the list is.
 """
 
 from __future__ import annotations
 
+import json
+import zlib
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions.text import trim_space
 
-# Largest lexicon held as a map literal inside the expression.
-MAP_LEXICON_MAX_WORDS = 20_000
+# Words for each bucket of the hash table, on average at most.
+BUCKET_WORDS = 4
 
 
 def normalise_lexicon(lexicon: DataFrame) -> DataFrame:
@@ -26,29 +29,31 @@ def normalise_lexicon(lexicon: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.avg("polarity").alias("polarity")))
 
 
-def lexicon_entries(lexicon: DataFrame, max_words: int = MAP_LEXICON_MAX_WORDS) -> dict[str, float]:
-    """The normalised lexicon as a dict, refusing lists larger than ``max_words``."""
-    rows = normalise_lexicon(lexicon).limit(max_words + 1).collect()
-    if len(rows) > max_words:
-        raise ValueError(f"lexicon has more than {max_words} words; "
-                         "score it with polarity_by_join instead")
-    return {r["word"]: float(r["polarity"]) for r in rows}
+def lexicon_entries(lexicon: DataFrame) -> dict[str, float]:
+    """The normalised lexicon as a dict."""
+    return {r["word"]: float(r["polarity"]) for r in normalise_lexicon(lexicon).collect()}
+
 
+def lexicon_lookup(entries: dict[str, float]) -> Callable[[Column], Column]:
+    """A function from a word to its polarity, null for other words.
 
-def lexicon_map(entries: dict[str, float]) -> Column:
-    if not entries:
-        return F.create_map().cast("map<string,double>")
-    keys = F.array(*[F.lit(k) for k in sorted(entries)])
-    vals = F.array(*[F.lit(entries[k]).cast("double") for k in sorted(entries)])
-    return F.map_from_arrays(keys, vals)
+    The table is an array of small maps; a word's checksum names its map. It is
+    written as JSON, which Spark turns into one constant when it plans the query.
+    """
+    buckets: list[dict[str, float]] = [{} for _ in range(len(entries) // BUCKET_WORDS + 1)]
+    for word, value in sorted(entries.items()):
+        buckets[zlib.crc32(word.encode()) % len(buckets)][word] = value
+    table = F.from_json(F.lit(json.dumps(buckets)), "array<map<string,double>>")
+    return lambda word: F.try_element_at(
+        F.get(table, (F.crc32(word.cast("binary")) % len(buckets)).cast("int")), word)
 
 
 def polarity(cleaned: Column, entries: dict[str, float]) -> Column:
     """Sum of word polarities over the space-split cleaned text, rounded half-up to 6 places."""
-    lookup = lexicon_map(entries)
+    value = lexicon_lookup(entries)
     tokens = F.split(cleaned, " ")
     total = F.aggregate(tokens, F.lit(0.0),
-                        lambda acc, t: acc + F.coalesce(F.try_element_at(lookup, t), F.lit(0.0)))
+                        lambda acc, t: acc + F.coalesce(value(t), F.lit(0.0)))
     return F.round(total, 6)
 
 
@@ -68,20 +73,3 @@ def engagement(followers: Column, favorites: Column, retweets: Column, sentiment
     positive = F.when(sentiment == "positive", F.lit(1.0)).otherwise(F.lit(0.0))
     return (followers.cast("double") * positive
             * (favorites.cast("double") + retweets.cast("double")))
-
-
-def polarity_by_join(df: DataFrame, row_id: str, cleaned: str, lexicon: DataFrame,
-                     broadcast_max_words: int = 1_000_000) -> DataFrame:
-    """Polarity for lexicons too large for a map literal: (row_id, polarity).
-
-    Tokens are exploded, joined to the normalised lexicon and summed back per
-    row. The lexicon side is broadcast only after its size is checked;
-    otherwise the join shuffles on the word.
-    """
-    lex = normalise_lexicon(lexicon)
-    n_words = lex.count()
-    tokens = df.select(row_id, F.explode(F.split(F.col(cleaned), " ")).alias("word"))
-    side = F.broadcast(lex) if n_words <= broadcast_max_words else lex
-    scored = tokens.join(side, "word", "left")
-    return (scored.groupBy(row_id)
-            .agg(F.round(F.sum(F.coalesce("polarity", F.lit(0.0))), 6).alias("polarity")))

@@ -79,9 +79,8 @@ def approx_top_hashtags(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_engagement_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    positive = (enriched(spark, base_dir)
-                .where((F.col("sentiment") == "positive") & F.col("engagement").isNotNull())
-                .select("engagement"))
+    positive = enriched(spark, base_dir).select(
+        F.when(F.col("sentiment") == "positive", F.col("engagement")).alias("engagement"))
     return A.approx_quantiles(positive, "engagement", (0.5, 0.9, 0.99))
 
 
