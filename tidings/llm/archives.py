@@ -72,7 +72,7 @@ def build_dictionary(records: list[bytes]) -> bytes:
         return warc_record(0, "https://www.", b"<!DOCTYPE html><html><head>", 0, "", None, "1970-01-01T00:00:00Z")
 
 
-def _frames(batches: Iterable[pa.RecordBatch], dictionary: bytes, date: str) -> Iterator[pa.RecordBatch]:
+def _frames(batches: Iterable[pa.RecordBatch], dictionary: bytes, date: str, frames_each: int) -> Iterator[pa.RecordBatch]:
     """Compressed records, with the dictionary before the first of every archive."""
     packer = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary))
     opening = DICTIONARY_FRAME + struct.pack("<I", len(dictionary)) + dictionary
@@ -81,7 +81,7 @@ def _frames(batches: Iterable[pa.RecordBatch], dictionary: bytes, date: str) ->
         frames = []
         for row in zip(*(batch.column(name).to_pylist() for name in ("page_id", "url", "payload", "refers_to"))):
             page, url, payload, refers_to = row
-            if written % FRAMES == 0:
+            if written % frames_each == 0:
                 frames.append(opening)
                 written += 1
             digest = hashlib.sha1(payload).hexdigest()
@@ -90,14 +90,15 @@ def _frames(batches: Iterable[pa.RecordBatch], dictionary: bytes, date: str) ->
         yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], names=["frame"])
 
 
-def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z") -> None:
+def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", frames_each: int = FRAMES) -> None:
     """Write a WARC record for every row of ``pages`` into new archives under ``path``.
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are ignored.
     The payload is the HTML in UTF-8; null counts as empty. Of equal payloads of
     ``LEAST_SHARED`` bytes or more, the record with the largest ``page_id`` holds
     it and the others refer to that one; repeated rows of that ``page_id`` all
-    hold it. ``date`` is when the pages were captured.
+    hold it. ``date`` is when the pages were captured, ``frames_each`` the number
+    of frames in an archive.
     """
     payloads = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
                             F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
@@ -110,9 +111,9 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
               .orderBy("mark", "page_id").limit(SAMPLE).collect())
     dictionary = build_dictionary([warc_record(row.page_id, row.url, bytes(row.payload), len(row.payload),
                                                hashlib.sha1(row.payload).hexdigest(), None, date) for row in sample])
-    (records.mapInArrow(partial(_frames, dictionary=dictionary, date=date), "frame binary")
+    (records.mapInArrow(partial(_frames, dictionary=dictionary, date=date, frames_each=frames_each), "frame binary")
      .select(F.col("frame").cast("string").alias("frame"))
-     .write.option("lineSep", EMPTY_FRAME).option("maxRecordsPerFile", FRAMES).text(path))
+     .write.option("lineSep", EMPTY_FRAME).option("maxRecordsPerFile", frames_each).text(path))
 
 
 def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

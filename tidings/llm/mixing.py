@@ -100,7 +100,7 @@ def mix_sources(docs: DataFrame, schedules: list[list[float]] = SCHEDULES, total
     def use(turn: Column) -> Column:
         begin = F.col("start") + turn * F.col("source_size")
         words = F.greatest(F.lit(0), F.least(F.col("size"), F.floor("target") - begin))
-        return F.struct(_position(begin / F.col("target"), F.col("schedule")).alias("position"), words.alias("words"))
+        return F.struct(_position(F.try_divide(begin, F.col("target")), F.col("schedule")).alias("position"), words.alias("words"))
 
     uses = F.filter(F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), use), lambda x: x["words"] > 0)
     return placed.select("doc_id", "source", "size", "source_size", "target",

@@ -84,7 +84,10 @@ def _threshold(scores: DataFrame) -> float:
     good, bad = found.get(True), found.get(False)
     if not good or not bad:
         return float("-inf") if good or not bad else float("inf")
-    return min(sorted(good + bad), key=lambda cut: abs(sum(x < cut for x in good) - sum(x >= cut for x in bad)))
+    cuts = sorted(good + bad)
+    wrong = [abs(sum(x < cut for x in good) - sum(x >= cut for x in bad)) for cut in cuts]
+    best = wrong.index(min(wrong))
+    return (cuts[max(best - 1, 0)] + cuts[best]) / 2
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, bool] = RULES) -> DataFrame:
