@@ -107,8 +107,9 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
                .where("n > 1 and holder is not null").drop("n"))
     records = payloads.join(holders, "digest", "left").select(
         "page_id", "url", "payload", F.when(~F.col("holder").eqNullSafe(F.col("page_id")), F.col("holder")).alias("refers_to"))
-    sample = (payloads.select(F.xxhash64("page_id").alias("mark"), "page_id", "url", F.substring("payload", 1, SAMPLE_BYTES).alias("payload"))
-              .orderBy("mark", "page_id").limit(SAMPLE).collect())
+    chosen = payloads.select("page_id").where("page_id is not null").orderBy(F.xxhash64("page_id")).limit(SAMPLE)
+    sample = (payloads.select("page_id", "url", F.substring("payload", 1, SAMPLE_BYTES).alias("payload"))
+              .join(F.broadcast(chosen), "page_id", "left_semi").limit(SAMPLE).collect())
     dictionary = build_dictionary([warc_record(row.page_id, row.url, bytes(row.payload), len(row.payload),
                                                hashlib.sha1(row.payload).hexdigest(), None, date) for row in sample])
     (records.mapInArrow(partial(_frames, dictionary=dictionary, date=date, frames_each=frames_each), "frame binary")
