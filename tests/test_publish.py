@@ -54,3 +54,28 @@ def test_message_json_keeps_nulls(spark):
     df = spark.createDataFrame([("u", None, 3)], "user string, tweet string, n bigint")
     value = df.select(message_value("user", "tweet", "n").alias("v")).first().v
     assert json.loads(value) == {"user": "u", "tweet": None, "n": 3}
+
+
+def test_published_messages_decode_to_the_same_fields(spark, odd_dir):
+    from tidings.plans import publish
+    names = ["followers_count", "retweet_count", "favorite_count"]
+    sent = publish.published_messages(read_table(spark, odd_dir, "post_exports"), F.lit("2026-04-01 00:00:00"))
+    expected = sorted(repr((r.user, r.tweet, r.created_at, *(r[n] for n in names), sorted(n for n in names if r[n] is None)))
+                      for r in sent.collect())
+    assert sorted(repr(tuple(r)) for r in publish.export_payload_round_trip(spark, odd_dir).collect()) == expected
+
+
+def test_a_key_with_the_other_quote_mark_is_another_key(spark):
+    # Cells made up for the test.
+    from tidings.functions.metrics import metric_pairs, metric_value
+    cells = spark.createDataFrame([("""{"x'followers_count": 5}""",), ("""{'followers_count': 6}""",)], "c string")
+    assert [r.v for r in cells.select(metric_value(metric_pairs(F.col("c")), "followers_count").alias("v")).collect()] == [None, 6]
+
+
+def test_column_types_come_from_the_tables(spark, odd_dir):
+    from tidings.plans.summaries import table_column_types
+    found = {(r.table_name, r.column_name): r for r in table_column_types(spark, odd_dir).collect()}
+    posts = read_table(spark, odd_dir, "training_posts")
+    row = found["training_posts", "text"]
+    assert (row.position, row.data_type, row.null_count) == (3, "string", posts.where("text is null").count())
+    assert found["classifier_outputs", "logits"].data_type == "array<double>"

@@ -25,7 +25,7 @@ def metric_pairs(cell: Column) -> Column:
     """Array of (key, value-text) structs of a well-formed cell, else an empty array."""
     ok = F.coalesce(cell.rlike(FLAT_DICT), F.lit(False))
     keys = F.zip_with(F.regexp_extract_all(cell, F.lit(_PAIR_GROUPS), 1),
-                      F.regexp_extract_all(cell, F.lit(_PAIR_GROUPS), 2), F.concat)
+                      F.regexp_extract_all(cell, F.lit(_PAIR_GROUPS), 2), lambda one, other: F.concat(one, other))
     values = F.regexp_extract_all(cell, F.lit(_PAIR_GROUPS), 3)
     pairs = F.arrays_zip(keys.alias("key"), values.alias("value"))
     empty = F.array().cast("array<struct<key:string,value:string>>")

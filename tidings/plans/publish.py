@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.functions.values import parse_post_time
+from tidings.functions.values import parse_count, parse_post_time
 from tidings.operators.enrich import enrich_typed, lexicon_scorer
 from tidings.operators.exports import published_messages
+from tidings.operators.posts import COUNT_FIELDS, extract_posts
 from tidings.plans.common import lexicon
-from tidings.sources.messages import message_value
+from tidings.session import new_run_dir
+from tidings.sources.messages import message_value, write_messages_batch
 from tidings.sources.tables import read_table, spread
 
 MESSAGE_FIELDS = ("user", "tweet", "created_at", "followers_count", "retweet_count",
@@ -28,6 +30,22 @@ def message_payloads(messages: DataFrame) -> DataFrame:
     return messages.select(message_value(*MESSAGE_FIELDS).alias("value"))
 
 
+def export_payload_round_trip(spark: SparkSession, base_dir: str, run_time: str = "2026-04-01 00:00:00") -> DataFrame:
+    """Publish all exports, then decode the written messages, to see what survives.
+
+    ``null_fields`` names the fields that a message holds as null.
+    """
+    path = f"{new_run_dir(spark, 'published')}/messages"
+    published = published_messages(read_table(spark, base_dir, "post_exports"), F.lit(run_time))
+    write_messages_batch(message_payloads(published), "parquet", path)
+    written = spark.read.parquet(path).select(F.col("value").cast("binary").alias("payload"))
+    fields = F.from_json(F.col("payload").cast("string"), "map<string,string>")
+    nulls = F.sort_array(F.map_keys(F.map_filter(fields, lambda _, value: value.isNull())))
+    posts = extract_posts(written, keep=()).withColumn("null_fields", nulls)
+    return posts.select("user", "tweet", "created_at", *[parse_count(F.col(name)).alias(name) for name in COUNT_FIELDS],
+                        "null_fields")
+
+
 def enrich_exported_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export rows published as messages, then enriched as the stream job would."""
     msgs = published_messages(spread(read_table(spark, base_dir, "post_exports")))

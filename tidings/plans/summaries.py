@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tidings.operators import summaries as S
 from tidings.plans.common import enriched, records
 from tidings.plans.posts import VALID_POSTS_DUCKDB
 from tidings.schemas import TABLES
-from tidings.sources.tables import read_table
+from tidings.sources.tables import read_table, table_path
 
 
 def _tagged(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,6 +86,19 @@ def approx_engagement_quantiles(spark: SparkSession, base_dir: str) -> DataFrame
     return A.approx_quantiles(positive, "engagement", (0.5, 0.9, 0.99))
 
 
+def table_column_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Type and nulls of every column, as the tables have them now."""
+    found = []
+    for name in TABLES:
+        table = spark.read.parquet(table_path(base_dir, name))
+        columns = [F.struct(F.lit(name).alias("table_name"), F.lit(place).alias("position"),
+                            F.lit(column).alias("column_name"), F.lit(kind).alias("data_type"),
+                            F.count_if(F.col(f"`{column}`").isNull()).alias("null_count"))
+                   for place, (column, kind) in enumerate(table.dtypes, 1)]
+        found.append(table.agg(F.array(*columns).alias("columns")).select(F.inline("columns")))
+    return reduce(DataFrame.unionByName, found)
+
+
 def table_shapes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and top-level columns of every input table, counted by Spark."""
     shapes = [read_table(spark, base_dir, name).select(
