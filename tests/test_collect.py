@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidings.operators import search as Q
 from tidings.operators.exports import export_rows
+from tidings.plans.collect import collected_posts, merge_responses
 from tidings.schemas import SEARCH_RESPONSES
 from tidings.sources.files import read_csv_by_header, write_exports
 from tidings.sources.tables import read_table
@@ -31,8 +32,7 @@ def test_users_last_entry_wins_and_join_stays_in_response(spark):
     assert users == {(10, "1"): "new", (10, "2"): "two"}
     posts = Q.response_posts(responses)
     assert sorted((r.response_id, r.position) for r in posts.collect()) == [(10, 0), (10, 2), (11, 0), (11, 1)]
-    joined = {(r.response_id, r.position): r.username
-              for r in Q.attach_authors(posts, Q.response_users(responses)).collect()}
+    joined = {(r.response_id, r.position): r.username for r in Q.attach_authors(responses).collect()}
     assert joined == {(10, 0): "new", (10, 2): "two", (11, 0): None, (11, 1): None}
     fields = {r.response_id: r.fields for r in Q.observed_fields(responses).collect()}
     assert fields[10] == sorted(["author", "author_id", "id", "lang", "name", "text", "username",
@@ -52,13 +52,22 @@ def test_odd_users_match_plain_python(spark, odd_dir):
     assert got == expected
 
 
-def test_merge_is_order_free_and_idempotent(spark, odd_dir):
+def test_authors_and_fields_need_no_shuffle(spark, odd_dir):
+    responses = read_table(spark, odd_dir, "search_responses")
+    for rows in (Q.attach_authors(responses), Q.observed_fields(responses)):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and plan.count("FileScan") == 1
+
+
+def test_merge_is_order_free_and_idempotent(spark, odd_dir, scratch):
     responses = read_table(spark, odd_dir, "search_responses")
     posts = Q.response_posts(responses, carry=("fetched_at",))
     once = Q.merge_posts(posts)
-    twice = Q.merge_posts(posts.unionByName(posts.orderBy(F.rand(7))))
-    cols = [c for c in once.columns if c != "times_seen"]
-    assert once.select(*cols).exceptAll(twice.select(*cols)).count() == 0
+    # Later responses first, then all of them, then all again.
+    for part in (responses.where("response_id % 2 = 1"), responses, responses):
+        merge_responses(part, scratch + "/posts")
+    merged = collected_posts(spark, scratch + "/posts")
+    assert once.exceptAll(merged).count() == 0 and merged.exceptAll(once).count() == 0
     assert once.count() == posts.where("post_id is not null").select("post_id").distinct().count()
     seen = dict(once.select("post_id", "times_seen").collect())
     exact = collections.Counter(r.post_id for r in posts.collect() if r.post_id is not None)

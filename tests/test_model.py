@@ -2,12 +2,16 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidings.model import classifier as M
 from tidings.model.tokenize import default_tokenizer_file, tokenize
 from tidings.operators import corpus as C
+from tidings.plans.model import score_posts_with_saved_model
+from tidings.sources.messages import read_messages
 from tidings.sources.tables import read_table
+from tidings.streaming.jobs import start_scoring
 
 
 def _encoded(spark, base):
@@ -35,6 +39,23 @@ def test_fit_save_reload_same_predictions(spark, small_dir, scratch):
     assert 0.5 <= scored[0].score <= 1.0 and scored[0].label in ("POSITIVE", "NEGATIVE")
 
 
+def test_stream_scores_equal_batch_scores(spark, odd_dir, scratch):
+    encoded, stop = _encoded(spark, odd_dir)
+    path = M.save_model(M.fit_classifier(encoded, stop, max_iter=5), os.path.join(scratch, "model"))
+    records = read_table(spark, odd_dir, "post_messages")
+    records.write.parquet(scratch + "/records")
+    stream = read_messages(spark, "parquet", scratch + "/records", stream=True)
+    start_scoring(stream, path, scratch + "/scored", scratch + "/checkpoint",
+                  {"availableNow": True}).awaitTermination()
+    batch, scored = M.score_posts(M.load_model(path), records), spark.read.parquet(scratch + "/scored")
+    assert batch.count() and batch.exceptAll(scored).count() == 0 and scored.exceptAll(batch).count() == 0
+
+
+def test_missing_model_fails_the_job(spark, odd_dir, scratch):
+    with pytest.raises(Exception, match="none"):
+        score_posts_with_saved_model(spark, odd_dir, scratch + "/none")
+
+
 def test_training_ignores_test_rows(spark, small_dir):
     encoded, stop = _encoded(spark, small_dir)
     train = encoded.where("split = 'train'")

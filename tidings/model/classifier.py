@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidings.functions.labels import GATE_THRESHOLD, id_to_label
 from tidings.functions.text import clean_text_sql, remove_stop_words_sql
+from tidings.operators.posts import parse_posts
 
 NUM_FEATURES = 1 << 18
 
@@ -87,3 +88,9 @@ def score_texts(model: PipelineModel, df: DataFrame, text_col: str = "text",
                  .when(F.col("score") > F.lit(threshold), F.lower(F.col("label")))
                  .otherwise(F.lit("neutral")))
     return out.withColumn("sentiment", sentiment)
+
+
+def score_posts(model: PipelineModel, records: DataFrame) -> DataFrame:
+    """Valid posts of a batch or stream of records, scored by a model."""
+    posts = parse_posts(records, keep=("msg_partition", "msg_offset"))
+    return score_texts(model, posts.select("msg_partition", "msg_offset", "tweet"), text_col="tweet")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions.metrics import metric_pairs, metric_present, metric_value
-from tidings.operators.search import METRIC_FIELDS, attach_authors, response_posts, response_users
+from tidings.operators.search import METRIC_FIELDS, attach_authors
 
 # Export columns besides the record position, in code point order.
 EXPORT_FIELDS = ("author_id", "conversation_id", "created_at", "geo", "id", "lang", "location",
@@ -33,11 +33,9 @@ def export_rows(responses: DataFrame) -> DataFrame:
     them. ``public_metrics`` becomes JSON text, ``verified`` ``True``/``False``.
     Failed responses have no posts and so give no rows.
     """
-    posts = response_posts(responses, with_metrics_flag=True)
-    wide = attach_authors(posts, response_users(responses))
     verified = (F.when(F.col("verified"), F.lit("True"))
                 .when(~F.col("verified"), F.lit("False")))
-    return wide.select(
+    return attach_authors(responses).select(
         "response_id", "position", F.col("post_id").alias("id"), "author_id",
         "conversation_id", "created_at", "geo", "lang", "location", "name",
         "profile_image_url", _metrics_json().alias("public_metrics"), "reply_settings",

@@ -1,10 +1,8 @@
 """Saved search responses: posts, authors, exports and the merged post table.
 
-A response row holds up to a page of posts and the page's users. Unnesting is
-narrow (``posexplode`` / ``inline``); the author lookup is an equi-join on
-(response_id, author_id), so users of other responses are never used. Each
-response's user list is made key-unique inside its own row (sort, then keep
-the last entry of each id), which needs no shuffle.
+A response row holds up to a page of posts and the page's users. Posts find their
+authors inside their own row, so unnesting, authors and field sets take one scan
+and no shuffle.
 """
 
 from __future__ import annotations
@@ -22,79 +20,78 @@ USER_FIELDS = ("id", "username", "name", "verified", "profile_image_url", "locat
 AUTHOR_COLUMNS = ("username", "name", "verified", "profile_image_url", "location")
 
 
-def response_posts(responses: DataFrame, with_metrics_flag: bool = False,
-                   carry: tuple[str, ...] = ()) -> DataFrame:
+def _post_columns(*carry: str) -> list[Column | str]:
+    """Columns of a post held in column ``p``, metrics lifted out of their struct."""
+    return ["response_id", F.col("position").cast("int").alias("position"),
+            F.col("p.id").alias("post_id"), "p.text", "p.created_at", "p.lang", "p.source",
+            *[F.col(f"p.public_metrics.{m}").alias(m) for m in METRIC_FIELDS],
+            "p.geo", "p.conversation_id", "p.reply_settings", "p.author_id", *carry]
+
+
+def response_posts(responses: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per non-null element of ``data`` with its 0-based position; metrics lifted.
 
     ``carry`` names response columns (e.g. ``fetched_at``) copied onto each post.
     """
     exploded = responses.select("response_id", *carry,
                                 F.posexplode("data").alias("position", "p"))
-    extra = [F.col("p.public_metrics").isNotNull().alias("has_metrics")] if with_metrics_flag else []
-    return exploded.where(F.col("p").isNotNull()).select(
-        "response_id", F.col("position").cast("int").alias("position"),
-        F.col("p.id").alias("post_id"), "p.text", "p.created_at", "p.lang", "p.source",
-        *[F.col(f"p.public_metrics.{m}").alias(m) for m in METRIC_FIELDS],
-        "p.geo", "p.conversation_id", "p.reply_settings", "p.author_id", *carry, *extra)
-
-
-def _last_entry_per_id(users: Column) -> Column:
-    """Users with non-null id, keeping only the highest-positioned entry of each id."""
-    tagged = F.transform(users, lambda u, i: F.struct(
-        u["id"].alias("id"), (-i).alias("neg_pos"), u.alias("u")))
-    ordered = F.array_sort(F.filter(tagged, lambda e: e["id"].isNotNull()))  # id, latest first
-    return F.filter(ordered, lambda e, i: (i == 0) | (e["id"] != ordered[i - 1]["id"]))
+    return exploded.where(F.col("p").isNotNull()).select(*_post_columns(*carry))
 
 
 def response_users(responses: DataFrame) -> DataFrame:
     """One row per (response_id, user id); a later entry of the same id wins."""
-    users = _last_entry_per_id(F.col("includes.users"))
-    return (responses.select("response_id", F.explode(users).alias("e"))
+    tagged = F.transform("includes.users", lambda u, i: F.struct(
+        u["id"].alias("id"), (-i).alias("neg_pos"), u.alias("u")))
+    # Sorted once for each response, by id and then latest first.
+    entries = responses.select("response_id", F.array_sort(
+        F.filter(tagged, lambda e: e["id"].isNotNull())).alias("entries"))
+    last = F.filter("entries", lambda e, i: (i == 0) | (e["id"] != F.get("entries", i - 1)["id"]))
+    return (entries.select("response_id", F.explode(last).alias("e"))
             .select("response_id", F.col("e.u.id").alias("user_id"),
                     *[F.col(f"e.u.{c}").alias(c) for c in AUTHOR_COLUMNS]))
 
 
-def attach_authors(posts: DataFrame, users: DataFrame, with_match_flag: bool = False) -> DataFrame:
-    """Left join posts to the users of the same response; unmatched posts keep null authors."""
-    keyed = users.withColumnRenamed("user_id", "author_id")
-    if with_match_flag:
-        keyed = keyed.withColumn("matched_user", F.lit(True))
-    return posts.join(keyed, ["response_id", "author_id"], "left")
+def _author_of(post: Column) -> Column:
+    """The last user of the same response with the id of the post's author, or null."""
+    same = F.filter("includes.users", lambda user: user["id"] == post["author_id"])
+    return F.try_element_at(same, F.lit(-1))
+
+
+def attach_authors(responses: DataFrame) -> DataFrame:
+    """Rows of :func:`response_posts` with their authors' fields and ``has_metrics``.
+
+    Posts without an author in their own response keep null author fields.
+    """
+    pairs = F.transform("data", lambda post: F.struct(post.alias("p"), _author_of(post).alias("author")))
+    posts = (responses.select("response_id", F.posexplode(pairs).alias("position", "pair"))
+             .select("response_id", "position", "pair.p", "pair.author"))
+    return posts.where(F.col("p").isNotNull()).select(
+        *_post_columns(), F.col("p.public_metrics").isNotNull().alias("has_metrics"),
+        *[F.col(f"author.{c}").alias(c) for c in AUTHOR_COLUMNS])
+
+
+def _observed(items: str, field: str) -> Column:
+    """The field's name if any struct of the array holds a value in it, else null."""
+    return F.when(F.exists(items, lambda item: item[field].isNotNull()), F.lit(field))
 
 
 def observed_fields(responses: DataFrame) -> DataFrame:
     """Per response with posts: sorted field names non-null in a post or an attached author.
 
-    One aggregate per response records which fields were ever present; the
-    names are then sorted in code point order with ``author`` always included.
+    Names are in code point order and ``author`` is always among them.
     """
-    posts = response_posts(responses, with_metrics_flag=True)
-    joined = attach_authors(posts, response_users(responses), with_match_flag=True)
-    post_checks = {
-        "id": F.col("post_id"), "text": F.col("text"), "created_at": F.col("created_at"),
-        "lang": F.col("lang"), "source": F.col("source"), "public_metrics": F.when(F.col("has_metrics"), F.lit(1)),
-        "geo": F.col("geo"), "conversation_id": F.col("conversation_id"),
-        "reply_settings": F.col("reply_settings"), "author_id": F.col("author_id")}
-    user_checks = {"id": F.col("matched_user"), "username": F.col("username"),
-                   "name": F.col("name"), "verified": F.col("verified"),
-                   "profile_image_url": F.col("profile_image_url"),
-                   "location": F.col("location")}
-    aggs = ([F.max(c.isNotNull()).alias(f"post_{k}") for k, c in post_checks.items()]
-            + [F.max(c.isNotNull()).alias(f"user_{k}") for k, c in user_checks.items()])
-    flags = joined.groupBy("response_id").agg(*aggs)
-    names = ([F.when(F.col(f"post_{k}"), F.lit(k)) for k in post_checks]
-             + [F.lit("author")]
-             + [F.when(F.col(f"user_{k}"), F.lit(k)) for k in user_checks])
-    fields = F.array_sort(F.array_distinct(F.filter(F.array(*names), lambda x: x.isNotNull())))
-    return flags.select("response_id", fields.alias("fields"))
+    with_posts = responses.where(F.exists("data", lambda post: post.isNotNull()))
+    rows = with_posts.select("response_id", "data", F.transform("data", _author_of).alias("authors"))
+    names = F.array(F.lit("author"), *[_observed("data", f) for f in POST_FIELDS],
+                    *[_observed("authors", f) for f in USER_FIELDS])
+    return rows.select("response_id", F.array_sort(F.array_distinct(F.array_compact(names))).alias("fields"))
 
 
 def merge_posts(posts: DataFrame) -> DataFrame:
     """One row per post id: the version of the newest fetch, and how often it was seen.
 
     Newest is the latest fetched_at, then the larger response_id, then the
-    larger position. ``max_by`` over that ordering is order-independent, so
-    merging responses in any order, or twice, gives the same table.
+    larger position, so the order of the rows doesn't matter.
     """
     order = F.struct("fetched_at", "response_id", "position")
     version = F.struct("text", "created_at", "lang", "author_id", "retweet_count",

@@ -50,13 +50,16 @@ def engagement_by_sentiment(enriched: DataFrame) -> DataFrame:
 
 
 def top_posting_users(posts: DataFrame, k: int = 10) -> DataFrame:
-    """Authors with the most posts, and their share of all posts (with or without author)."""
-    total = posts.select(F.count(F.lit(1)))
-    counts = (posts.where(F.col("user").isNotNull() & (F.col("user") != ""))
-              .groupBy("user").agg(F.count(F.lit(1)).alias("posts")))
-    top = ranked(counts, k, [F.desc("posts"), F.asc("user")])
-    # The denominator is a scalar subquery, evaluated once by its own aggregate.
-    return top.select("rank", "user", "posts", (F.col("posts") / total.scalar()).alias("share"))
+    """Authors with the most posts, and their share of all posts (with or without author).
+
+    The posts are counted in one pass: the rollup's row for all of them ranks before the authors, as 0.
+    """
+    counts = posts.rollup("user").agg(F.count(F.lit(1)).alias("posts"), F.grouping("user").alias("all"))
+    order = [F.desc("all"), F.desc("posts"), F.asc("user")]
+    top = ranked(counts.where((F.col("all") == 1) | (F.col("user") != "")), k + 1, order)
+    share = F.col("posts") / F.first("posts").over(Window.orderBy("rank"))
+    return (top.select((F.col("rank") - 1).alias("rank"), "user", "posts", share.alias("share"))
+            .where(F.col("rank") > 0))
 
 
 def user_engagement_totals(enriched: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from tidings.operators import search as Q
 from tidings.operators.exports import EXPORT_FIELDS, export_rows
 from tidings.session import new_run_dir
 from tidings.sources.files import read_csv_by_header, write_exports
+from tidings.sources.store import merge_into_store, read_store
 from tidings.sources.tables import read_table
 
 # Topic keywords of the collector's search, matched as whole phrases.
@@ -30,9 +31,7 @@ def search_response_users(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def attach_authors(spark: SparkSession, base_dir: str) -> DataFrame:
-    responses = _responses(spark, base_dir)
-    joined = Q.attach_authors(Q.response_posts(responses), Q.response_users(responses))
-    return joined.select("response_id", "position", "post_id", "author_id", *Q.AUTHOR_COLUMNS)
+    return Q.attach_authors(_responses(spark, base_dir)).select("response_id", "position", "post_id", "author_id", *Q.AUTHOR_COLUMNS)
 
 
 def observed_fields(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,13 +59,26 @@ def collect_search_export(spark: SparkSession, base_dir: str) -> DataFrame:
                        "reply_settings", "source", "text", "username", "verified")
 
 
-def merge_collected_posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    posts = Q.response_posts(_responses(spark, base_dir), carry=("fetched_at",))
-    return Q.merge_posts(posts)
+def merge_responses(responses: DataFrame, table: str) -> None:
+    """Add the posts of responses that the table doesn't hold yet, so a repeated merge changes nothing."""
+    posts = Q.response_posts(responses, carry=("fetched_at",))
+    merge_into_store(posts, table, key=["position", "response_id"])
+
+
+def collected_posts(spark: SparkSession, table: str) -> DataFrame:
+    """The post table by post id: the newest version of each post and how often it was seen."""
+    return Q.merge_posts(read_store(spark, table))
+
+
+def merge_collected_posts(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Merge all responses into the post table (a new one, if none is named) and return its posts."""
+    table = table or f"{new_run_dir(spark, 'collected')}/posts"
+    merge_responses(_responses(spark, base_dir), table)
+    return collected_posts(spark, table)
 
 
 def keyword_post_search(spark: SparkSession, base_dir: str) -> DataFrame:
-    merged = merge_collected_posts(spark, base_dir)
+    merged = Q.merge_posts(Q.response_posts(_responses(spark, base_dir), carry=("fetched_at",)))
     return Q.keyword_search(merged, TOPIC_KEYWORDS, TOPIC_LANG).select("post_id", "text")
 
 

@@ -83,19 +83,13 @@ def encode_corpus_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def empty_sentence_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Empty sentences among labelled distinct rows, before and after the empty-row drop.
-
-    One pass over the distinct rows: ``before`` counts labelled rows whose
-    sentence is empty; ``after`` counts empty sentences among the rows the
-    corpus job keeps (those with non-empty sentences), so it is 0.
-    """
+    """Empty sentences among labelled distinct rows, and among the rows of the prepared corpus."""
     stop = english_stop_words(spark, base_dir)
     rows = C.distinct_rows(C.decode_corpus(_corpus(spark, base_dir)))
     sentence = C.process_text(F.col("text"), stop)
-    labelled = F.col("label").isNotNull()
-    kept = labelled & (sentence != "")
-    return rows.agg(F.count_if(labelled & (sentence == "")).alias("before"),
-                    F.count_if(kept & (sentence == "")).alias("after"))
+    before = rows.where(F.col("label").isNotNull()).agg(F.count_if(sentence == "").alias("before"))
+    after = C.prepare_corpus(_corpus(spark, base_dir), stop).agg(F.count_if(F.col("sentence") == "").alias("after"))
+    return before.select("before", after.scalar().alias("after"))
 
 
 def corpus_duplicate_count(spark: SparkSession, base_dir: str) -> DataFrame:

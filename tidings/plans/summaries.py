@@ -101,13 +101,10 @@ def table_column_types(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def table_shapes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and top-level columns of every input table, counted by Spark."""
-    shapes = [read_table(spark, base_dir, name).select(
+    tables = {name: spark.read.parquet(table_path(base_dir, name)) for name in TABLES}
+    return reduce(DataFrame.unionByName, [table.select(
         F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("n_rows"),
-        F.lit(len(TABLES[name].fields)).cast("int").alias("n_columns")) for name in TABLES]
-    out = shapes[0]
-    for shape in shapes[1:]:
-        out = out.unionByName(shape)
-    return out
+        F.lit(len(table.columns)).alias("n_columns")) for name, table in tables.items()])
 
 
 # DuckDB statements of what some of these jobs return, over views named as the
