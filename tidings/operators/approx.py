@@ -2,7 +2,8 @@
 
 Distinct counts and quantiles use Spark's mergeable sketches
 (HyperLogLog++ and the Greenwald-Khanna summary behind ``percentile_approx``).
-Heavy hitters have no built-in aggregate, so each partition keeps a
+Spark's ``approx_top_k`` leaves out items whose counts lie within its error, so it can
+return fewer than k, even none. Each partition therefore keeps a
 Misra-Gries summary of at most ``capacity`` counters (vectorised in pandas
 inside ``mapInPandas``); the summaries are merged by a distributed sum. Each
 partition undercounts a key by at most its own total / (capacity + 1), so the
