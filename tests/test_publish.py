@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 import brute as B
 from tidings.operators.exports import published_messages
+from tidings.plans.publish import message_payloads, publish_export_files
 from tidings.schemas import EXPORT_COLUMNS, POST_EXPORTS
+from tidings.sources.files import write_exports
 from tidings.sources.messages import message_value
 from tidings.sources.tables import read_table
 
@@ -79,3 +81,12 @@ def test_column_types_come_from_the_tables(spark, odd_dir):
     row = found["training_posts", "text"]
     assert (row.position, row.data_type, row.null_count) == (3, "string", posts.where("text is null").count())
     assert found["classifier_outputs", "logits"].data_type == "array<double>"
+
+
+def test_export_files_give_the_same_messages_as_their_table(spark, odd_dir, scratch):
+    exports = read_table(spark, odd_dir, "post_exports")
+    write_exports(exports, scratch + "/exports", "export_file", "id", [c for c in EXPORT_COLUMNS if c != "export_file"])
+    publish_export_files(spark, scratch + "/exports", scratch + "/messages", run_time="now")
+    found = Counter(r.value for r in spark.read.parquet(scratch + "/messages").collect())
+    expected = message_payloads(published_messages(exports, F.lit("now")))
+    assert found and found == Counter(r.value for r in expected.collect())

@@ -11,6 +11,7 @@ from tidings.operators.exports import published_messages
 from tidings.operators.posts import COUNT_FIELDS, extract_posts
 from tidings.plans.common import lexicon
 from tidings.session import new_run_dir
+from tidings.sources.files import read_csv_by_header
 from tidings.sources.messages import message_value, write_messages_batch
 from tidings.sources.tables import read_table, spread
 
@@ -30,6 +31,14 @@ def message_payloads(messages: DataFrame) -> DataFrame:
     return messages.select(message_value(*MESSAGE_FIELDS).alias("value"))
 
 
+def publish_export_files(spark: SparkSession, export_dir: str, target: str, fmt: str = "parquet",
+                         run_time: str | None = None) -> None:
+    """Read the collector's CSV files by header and publish each row as a JSON message."""
+    exports = read_csv_by_header(spark, export_dir)
+    published = published_messages(exports, F.lit(run_time) if run_time else None)
+    write_messages_batch(message_payloads(published), fmt, target)
+
+
 def export_payload_round_trip(spark: SparkSession, base_dir: str, run_time: str = "2026-04-01 00:00:00") -> DataFrame:
     """Publish all exports, then decode the written messages, to see what survives.
 
