@@ -33,9 +33,9 @@ def preparation_stage(stop_words: list[str], text_col: str = "text",
 def feature_pipeline(reg_param: float = 0.03, max_iter: int = 100) -> Pipeline:
     """sentence -> words -> hashed word presence -> logistic regression on label_id.
 
-    Word presence (binary term frequency) over single words scored best on
-    held-out data among the hashed feature sets tried (with IDF, counts,
-    bigrams); bigrams overfit the short posts.
+    Word presence (binary term frequency) over single words scored best among
+    the hashed feature sets tried (with IDF, counts, bigrams) on a slice of the
+    training rows that was left out of the fit.
     """
     return Pipeline(stages=[
         RegexTokenizer(inputCol="sentence", outputCol="tokens", pattern=" ",
