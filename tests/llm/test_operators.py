@@ -158,27 +158,58 @@ def test_archives_round_trip(spark, scratch):
     assert archives.read_archives(spark, f"{scratch}/none").count() == 0
 
 
-def test_language_model(spark, prose):
-    texts = {k: prose(k % 50, 40) for k in range(120)} | {200: None, 201: "never seen", 202: "BA ba"}
+@pytest.mark.parametrize("share", [2.0 ** -20, 0.004])
+def test_language_model(spark, prose, monkeypatch, share):
+    monkeypatch.setattr(language_model, "SHARE", share)   # the larger one leaves most words and pairs to the tables
+    monkeypatch.setattr(language_model, "PENDING", 700)
+    texts = {k: prose(k % 50, 40) for k in range(120)} | {200: None, 201: "never seen", 202: "BA ba", 203: prose(7, 3000)}
     docs = documents(spark, [*texts.items(), (202, "BA ba")])
     model = language_model.fit_katz(docs.where("doc_id < 100").select(F.col("text").cast("binary").alias("text")))
+    held, pairs = model.held, model.pairs.toArrow()
     tokens = {k: [*(text or "").lower().split(), None] for k, text in texts.items()}
     counts = Counter(word for k in range(100) for word in tokens[k])
     total, kinds = sum(counts.values()), len(counts)
+    assert total == sum(pairs.column("count").to_pylist())
+
+    # After every context, the words seen after it and all others together have a probability of 1.
+    first, second = language_model._parted(pairs.column("key").to_numpy())
+    logs = held.gains(pairs.column("key").to_numpy(), pairs.column("count").to_numpy()) + held.backoff_logs[first] + held.word_logs[second]
+    own = 10 ** held.word_logs
+    assert math.isclose(own.sum(), 1)
+    for context in range(len(own)):
+        seen = first == context
+        assert math.isclose((10 ** logs[seen]).sum() + 10 ** held.backoff_logs[context] * (1 - own[second[seen]].sum()), 1)
+
+    chance = dict(zip(zip(first.tolist(), second.tolist()), logs.tolist()))
+    hashed = lambda word: language_model.END if word is None else int(
+        language_model.split_words(language_model.pa.array([word])).hashes().view(np.int64)[0])
+    place = {word: int(held.places(np.array([hashed(word)]))[0]) for row in tokens.values() for word in row}
+
+    def log_chance(before, word):
+        """One word's log probability, straight from the definition."""
+        a, b = place[before], place[word]
+        found = chance.get((a, b), held.backoff_logs[a] + held.word_logs[b])
+        if b < len(held.keys):
+            return found
+        count, words = counts[word], held.words
+        alone = words.discounted(np.array([count]))[0] / words.whole() if count else words.unseen()
+        return found + math.log10(alone) - held.word_logs[b]
+
     rows = language_model.text_scores(docs, model).collect()
     assert len(rows) == len(texts) + 1
     for row in rows:
         words = tokens[row.doc_id]
         base = sum(math.log10((counts[word] + 0.1) / (total + 0.1 * (kinds + 1))) for word in words)
         assert (row.n_tokens, row.n_known) == (len(words), sum(word in counts for word in words))
-        assert math.isclose(row.base_score, base, rel_tol=1e-9) and row.score < 0
-    # After every context, seen and unseen words together have a probability of 1.
-    first, second = model.pairs >> language_model.PAIR_SHIFT, model.pairs & ((1 << 20) - 1)
-    own = 10 ** model.word_logs()
-    for context in range(0, len(model.keys), 7):
-        seen = first == context
-        rest = 1 - own[second[seen]].sum()
-        assert math.isclose((10 ** model.pair_logs[seen]).sum() + 10 ** model.backoff_logs[context] * rest, 1, rel_tol=1e-6)
+        assert math.isclose(row.base_score, base, rel_tol=1e-9)
+        assert math.isclose(row.score, sum(map(log_chance, [None, *words], words)), rel_tol=1e-5)
+
+
+def test_language_model_without_texts(spark):
+    docs = documents(spark, [(1, "a b"), (2, None)])
+    model = language_model.fit_katz(docs.limit(0).select(F.col("text").cast("binary").alias("text")))
+    assert all(row.n_known == 0 and math.isclose(row.score, 0, abs_tol=1e-9) for row in language_model.text_scores(docs, model).collect())
+    assert language_model.text_scores(docs.limit(0), model).count() == 0
 
 
 def test_leaks_with_other_values(spark, prose):
