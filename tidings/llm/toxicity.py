@@ -1,8 +1,8 @@
 """Toxic spans by a linear-chain conditional random field over words.
 
 Each word is in one of two states, clean or toxic. A word's score comes from
-hashed features (the word and its first 4 and 6 bytes), the pair of states from
-a transition table. The forward and backward recursions give every word's
+hashed features (the word's first 4, 6 and 8 bytes, as endings vary), the pair of
+states from a transition table. The forward and backward recursions give every word's
 probability of being toxic. A document's score follows from the expected number
 of toxic words; its offending offsets are the runs of words more likely toxic.
 
@@ -41,7 +41,7 @@ TOXIC = 0.5
 def word_features(words: Words) -> np.ndarray:
     """One row of buckets for each kind of feature, one column for each word."""
     shift = np.uint64(64 - BUCKET_BITS)
-    kinds = [words.hashes(), words.hashes(first=4), words.hashes(first=6)]
+    kinds = [words.hashes(first=length) for length in (8, 4, 6)]
     return np.stack([(hashes >> shift).astype(np.int32) + np.int32(k << BUCKET_BITS) for k, hashes in enumerate(kinds)])
 
 
