@@ -228,6 +228,23 @@ def test_leaks_with_other_values(spark, prose):
     assert decontamination.benchmark_leaks(docs.limit(0), benchmark.limit(0)).count() == 0
 
 
+def leaked(spark, item, *texts):
+    """The places of the texts that leak the item."""
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    return {r.doc_id for r in decontamination.benchmark_leaks(documents(spark, list(enumerate(texts))), benchmark).collect()}
+
+
+def test_leaks_after_running_text(spark):
+    # Questions made up for the test.
+    item = "Tom has 5 apples and 3 pears, then he buys 5 more"
+    assert leaked(spark, item, f"we were asked {item} and so on", item.lower(), item.replace("5 more", "6 more"),
+                  f"we were asked {item.replace('5 more', '6 more')}") == {0, 1}
+    assert leaked(spark, "Tom has apples and pears at home", "they say Tom has apples and pears at home today") == {0}
+    longer = f"{item} in the small shop at the corner of the street, pays 9 coins and walks home with 5 friends"
+    assert leaked(spark, longer, longer.replace("small shop", "small old shop"),
+                  longer.replace("small shop", "small old shop").replace("5 friends", "4 friends")) == {0}
+
+
 def test_url_rules_and_model(spark):
     urls = [f"https://site{k}.good.org/fr/{k}" for k in range(60)] + [f"http://spam{k}.net/buy/{k}" for k in range(60)]
     odd = ["http://Example.NET/en/1?x#y", "http://net", "http://net/", "nothing", None, "", "http://x.example.com/de/", "https://a.good.com/fr/9", "http://spam.com/buy/9"]

@@ -1,8 +1,9 @@
 """Documents that hold benchmark questions, also with other numbers, names or units.
 
 Texts become templates: numbers, names and units turn into typed placeholders, the
-rest into lower-case words. Windows of a template are hashed and joined with those
-of the benchmark. A document leaks an item if it holds most of the item's windows
+rest into lower-case words. A capitalised word may be a name or just start a sentence,
+so each text has several readings. Windows of all readings are hashed and joined with
+those of the benchmark. A document leaks an item if it holds most of the item's windows
 and every slot value of the item stands for one value of the document throughout.
 """
 
@@ -18,22 +19,24 @@ WIDTH = 5
 STRIDE = 3
 #: Least share of an item's windows that a document must hold.
 SIMILARITY = 0.8
-#: A capitalised word inside a sentence, a number, and a unit after a number.
-NAME = r"(?<=[\p{L},;] )\p{Lu}\p{Ll}+"
+#: A capitalised word, one inside a sentence, a number, and a unit after a number.
+NAME = rf"(?<![\p{{L}}\p{{M}}])\p{{Lu}}[\p{{L}}\p{{M}}]*\p{{Ll}}[\p{{L}}\p{{M}}]*"
+INNER_NAME = rf"(?<=[\p{{L}},;] ){NAME}"
 NUMBER = r"\p{Nd}+(?:[.,]\p{Nd}+)*"
 UNIT = r"(?<=\p{Nd} ?)(?:%|€|\$|(?:mm|cm|km|kg|mg|ml|kWh|mph|km/h|m|g|l|s|h|min|°C|°F)\b)"
+WORD = r"[\p{L}\p{M}]+"
 
 
-def template(text: Column) -> Column:
+def template(text: Column, name: str | None = NAME) -> Column:
     """A text's words, with the placeholders 1 for names, 2 for units and 3 for numbers."""
-    for pattern, mark in ((NAME, "\x01"), (UNIT, "\x02"), (NUMBER, "\x03")):
-        text = F.regexp_replace(text, pattern, mark)
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+|[\x01-\x03]"), 0)
+    for pattern, mark in ((UNIT, "\x02"), (NUMBER, "\x03"), (name, "\x01")):
+        text = F.regexp_replace(text, pattern, mark) if pattern else text
+    return F.regexp_extract_all(F.lower(text), F.lit(rf"{WORD}|[\x01-\x03]"), 0)
 
 
-def slot_values(text: Column) -> Column:
-    """What the placeholders stand for, in order."""
-    return F.regexp_extract_all(text, F.lit(f"{NAME}|{UNIT}|{NUMBER}"), 0)
+def values(text: Column) -> Column:
+    """What stands at each place of the template, in lower case."""
+    return F.transform(F.regexp_extract_all(text, F.lit(f"{UNIT}|{NUMBER}|{WORD}"), 0), F.lower)
 
 
 def windows(words: Column, stride: int = 1) -> Column:
@@ -43,13 +46,32 @@ def windows(words: Column, stride: int = 1) -> Column:
                        lambda k: F.struct(k.alias("place"), F.xxhash64(F.slice(words, k, WIDTH)).alias("window")))
 
 
-def _consistent(words: Column, slots: Column, shift: Column, item_words: Column, item_slots: Column) -> Column:
-    """Whether each slot value of the item has one counterpart at this place of the document."""
-    before = F.size(F.filter(F.slice(words, 1, F.greatest(shift, F.lit(0))), lambda word: word < "\x04"))
-    values = F.slice(slots, before + 1, F.size(item_slots))
-    pairs = F.array_distinct(F.arrays_zip(values, item_slots))
-    return (F.size(item_slots) == 0) | ((F.size(pairs) == F.size(F.array_distinct(item_slots)))
-                                        & (F.size(pairs) == F.size(F.array_distinct(values))))
+def all_windows(text: Column, stride: int = 1) -> Column:
+    """The windows with every capitalised word as a name, with those inside sentences, and with none."""
+    every, inner, none = (windows(template(text, name), stride) for name in (NAME, INNER_NAME, None))
+    return F.array_union(F.array_union(every, inner), none)
+
+
+def _consistent() -> Column:
+    """Whether each slot value of the item has one counterpart at some place of the document.
+
+    A slot's counterpart is found by its place. Where words were put in or left out, the nearest
+    shift counts at which the slot and a word beside it fit.
+    """
+    def same(place: Column, shift: Column) -> Column:
+        equal = lambda mine, other: F.get(mine, place + shift) == F.get(other, place)
+        return F.coalesce(equal("words", "item_words") | equal("values", "item_values"), F.lit(False))
+
+    def counterpart(place: Column, start: Column) -> Column:
+        fitting = F.filter("shifts", lambda shift: (F.abs(shift - start) < F.size("item_words")) & same(place, shift)
+                           & (same(place - 1, shift) | same(place + 1, shift)))
+        nearest = F.array_min(F.transform(fitting, lambda shift: F.struct(F.abs(shift - start), shift.alias("shift"))))
+        return F.struct(F.get("item_values", place).alias("mine"), F.get("values", place + nearest["shift"]).alias("other"))
+
+    pairs = F.transform("shifts", lambda start: F.array_distinct(F.filter(
+        F.transform("item_slots", lambda place: counterpart(place, start)), lambda pair: pair["other"].isNotNull())))
+    return F.exists(pairs, lambda found: (F.size(found) == F.size(F.array_distinct(found["mine"])))
+                    & (F.size(found) == F.size(F.array_distinct(found["other"]))))
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -61,27 +83,28 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     words are too short to be told from chance. Copies are looked up once, and
     each is reported; repeated rows give one.
     """
-    items = kept(benchmark.select("item_id", template(F.col("text")).alias("item_words"),
-                                  slot_values(F.col("text")).alias("item_slots"))
-                 .where(F.size("item_words") >= WIDTH + STRIDE - 1).distinct()
-                 .withColumn("item_windows", F.array_distinct(windows(F.col("item_words"))["window"])), "items")
-    wanted = kept(items.select("item_id", F.explode(windows(F.col("item_words"))).alias("w"))
+    items = kept(benchmark.select("item_id", template(F.col("text")).alias("item_words"), values(F.col("text")).alias("item_values"),
+                                  all_windows(F.col("text")).alias("item_windows"))
+                 .where(F.size("item_words") >= WIDTH + STRIDE - 1).distinct(), "items")
+    wanted = kept(items.select("item_id", F.explode("item_windows").alias("w"))
                   .select("item_id", "w.window", F.col("w.place").alias("item_place")), "windows")
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    looked_up = (texts.select("text_key", template(F.col("text")).alias("words"))
-                 .select("text_key", F.explode(windows(F.col("words"), STRIDE)).alias("w"))
+    looked_up = (texts.select("text_key", F.explode(all_windows(F.col("text"), STRIDE)).alias("w"))
                  .select("text_key", "w.window", "w.place"))
-    met = kept(looked_up.join(wanted, "window")
-               .select("text_key", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).distinct(), "met")
+    met = kept(looked_up.join(wanted, "window").groupBy("text_key", "item_id")
+               .agg(F.collect_set(F.col("place") - F.col("item_place")).alias("shifts")), "met")
     # The list of matches grows with the documents, so it is sorted, never broadcast.
-    candidates = kept(texts.join(met.hint("merge"), "text_key").select(
-        "doc_id", "item_id", "text_key", "shift", template(F.col("text")).alias("words"),
-        slot_values(F.col("text")).alias("slots")), "candidates")
+    candidates = kept(texts.join(met.join(items.select("item_id", "item_windows"), "item_id").hint("merge"), "text_key").select(
+        "doc_id", "item_id", "text_key", "shifts", template(F.col("text")).alias("words"), values(F.col("text")).alias("values"),
+        F.array_intersect(F.col("item_windows")["window"], all_windows(F.col("text"))["window"]).alias("held")), "candidates")
+    places = lambda found: F.size(F.array_distinct(found["place"]))
     return (candidates.join(items, "item_id")
-            .withColumn("held", F.array_intersect("item_windows", windows(F.col("words"))["window"]))
-            .withColumn("similarity", F.size("held") / F.size("item_windows"))
-            .where((F.col("similarity") >= SIMILARITY)
-                   & _consistent(F.col("words"), F.col("slots"), F.col("shift"), F.col("item_words"), F.col("item_slots")))
+            .withColumn("similarity", places(F.filter("item_windows", lambda w: F.array_contains("held", w["window"])))
+                        / places(F.col("item_windows")))
+            .where(F.col("similarity") >= SIMILARITY)
+            .withColumn("item_slots", F.filter(F.sequence(F.lit(0), F.size("item_words") - 1),
+                                               lambda place: F.get("item_words", place) < "\x04"))
+            .where(_consistent())
             .groupBy("doc_id", "item_id", "text_key").agg(F.max("similarity").alias("similarity")))
 
 
