@@ -245,6 +245,17 @@ def test_leaks_after_running_text(spark):
                   longer.replace("small shop", "small old shop").replace("5 friends", "4 friends")) == {0}
 
 
+def test_leaks_with_names_at_sentence_starts(spark):
+    # Questions made up for the test.
+    item = ("Natalia sold clips to 48 friends in April. Natalia then sold half as many clips in May. "
+            "How many clips did Natalia sell? Explain.")
+    renamed = item.replace("Natalia", "Maria").replace("48", "60")
+    assert leaked(spark, item, renamed, f"Here is one: {renamed}", renamed.replace("Maria then", "Anna then"),
+                  item.lower().replace("48", "60")) == {0, 1, 3}
+    assert leaked(spark, "What is the capital city of France?", "Rome is the capital city of Italy.",
+                  "what is the capital city of Italy?") == {1}
+
+
 def test_url_rules_and_model(spark):
     urls = [f"https://site{k}.good.org/fr/{k}" for k in range(60)] + [f"http://spam{k}.net/buy/{k}" for k in range(60)]
     odd = ["http://Example.NET/en/1?x#y", "http://net", "http://net/", "nothing", None, "", "http://x.example.com/de/", "https://a.good.com/fr/9", "http://spam.com/buy/9"]

@@ -19,8 +19,11 @@ WIDTH = 5
 STRIDE = 3
 #: Least share of an item's windows that a document must hold.
 SIMILARITY = 0.8
+#: Capitalised words that ask. They are never names, or "Rome is old" would be a renamed "What is old".
+ASKING = ("What|Which|Who|Whom|Whose|When|Where|Why|How|Was|Wer|Wen|Wem|Wie|Wo|Wann|Warum|Welche[rsmn]?|"
+          "Que|Qui|Quoi|Quels?|Quelles?|Quand|Où|Comment|Combien|Pourquoi|Qué|Quién(?:es)?|Cuál(?:es)?|Cuánt[oa]s?|Cuándo|Dónde|Cómo")
 #: A capitalised word, one inside a sentence, a number, and a unit after a number.
-NAME = rf"(?<![\p{{L}}\p{{M}}])\p{{Lu}}[\p{{L}}\p{{M}}]*\p{{Ll}}[\p{{L}}\p{{M}}]*"
+NAME = rf"(?<![\p{{L}}\p{{M}}])(?!(?:{ASKING})(?![\p{{L}}\p{{M}}]))\p{{Lu}}[\p{{L}}\p{{M}}]*\p{{Ll}}[\p{{L}}\p{{M}}]*"
 INNER_NAME = rf"(?<=[\p{{L}},;] ){NAME}"
 NUMBER = r"\p{Nd}+(?:[.,]\p{Nd}+)*"
 UNIT = r"(?<=\p{Nd} ?)(?:%|€|\$|(?:mm|cm|km|kg|mg|ml|kWh|mph|km/h|m|g|l|s|h|min|°C|°F)\b)"
