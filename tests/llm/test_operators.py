@@ -256,6 +256,13 @@ def test_leaks_with_names_at_sentence_starts(spark):
                   "what is the capital city of Italy?") == {1}
 
 
+def test_leaks_of_short_items(spark):
+    # Questions made up for the test.
+    for item in ("What is the capital of France?", "Name the capital of France.", "Who wrote Hamlet?", "What is 2 + 3?"):
+        assert leaked(spark, item, item, f"a {item}", f"a b {item} c", f"A b c {item} D e f", "What is the", "Tom wrote Emma. What is 2 + 4?",
+                      "Rome is the capital of Italy", None) == {0, 1, 2, 3}
+
+
 def test_url_rules_and_model(spark):
     urls = [f"https://site{k}.good.org/fr/{k}" for k in range(60)] + [f"http://spam{k}.net/buy/{k}" for k in range(60)]
     odd = ["http://Example.NET/en/1?x#y", "http://net", "http://net/", "nothing", None, "", "http://x.example.com/de/", "https://a.good.com/fr/9", "http://spam.com/buy/9"]

@@ -9,6 +9,8 @@ and every slot value of the item stands for one value of the document throughout
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +32,19 @@ UNIT = r"(?<=\p{Nd} ?)(?:%|€|\$|(?:mm|cm|km|kg|mg|ml|kWh|mph|km/h|m|g|l|s|h|mi
 WORD = r"[\p{L}\p{M}]+"
 
 
-def template(text: Column, name: str | None = NAME) -> Column:
+def _marked(text: Column) -> Column:
+    """The text with the placeholders 2 for units and 3 for numbers."""
+    return F.regexp_replace(F.regexp_replace(text, UNIT, "\x02"), NUMBER, "\x03")
+
+
+def _words(marked: Column, name: str | None) -> Column:
+    named = F.regexp_replace(marked, name, "\x01") if name else marked
+    return F.regexp_extract_all(F.lower(named), F.lit(rf"{WORD}|[\x01-\x03]"), 0)
+
+
+def template(text: Column) -> Column:
     """A text's words, with the placeholders 1 for names, 2 for units and 3 for numbers."""
-    for pattern, mark in ((UNIT, "\x02"), (NUMBER, "\x03"), (name, "\x01")):
-        text = F.regexp_replace(text, pattern, mark) if pattern else text
-    return F.regexp_extract_all(F.lower(text), F.lit(rf"{WORD}|[\x01-\x03]"), 0)
+    return _words(_marked(text), NAME)
 
 
 def values(text: Column) -> Column:
@@ -42,17 +52,23 @@ def values(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(f"{UNIT}|{NUMBER}|{WORD}"), 0), F.lower)
 
 
-def windows(words: Column, stride: int = 1) -> Column:
-    """Place and hash of the windows of a template; none if it is shorter than a window."""
-    places = F.sequence(F.lit(1), F.greatest(F.size(words) - WIDTH + 1, F.lit(1)), F.lit(stride))
-    return F.transform(F.when(F.size(words) >= WIDTH, places),
-                       lambda k: F.struct(k.alias("place"), F.xxhash64(F.slice(words, k, WIDTH)).alias("window")))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
 
+def windows(readings: Column, stride: int = 1, width: int = WIDTH) -> Column:
+    """``place, hashes`` of the windows of a text's readings; none if it is shorter than a window."""
+    def hashed(words: Column) -> Column:
+        places = F.sequence(F.lit(1), F.greatest(F.size(words[0]) - width + 1, F.lit(1)), F.lit(stride))
+        hashes = lambda k: F.array_distinct(F.transform(words, lambda reading: F.xxhash64(F.slice(reading, k, width))))
+        return F.transform(F.when(F.size(words[0]) >= width, places), lambda k: F.struct(k.alias("place"), hashes(k).alias("hashes")))
+    return _once(readings, hashed)
 
-def all_windows(text: Column, stride: int = 1) -> Column:
-    """The windows with every capitalised word as a name, with those inside sentences, and with none."""
-    every, inner, none = (windows(template(text, name), stride) for name in (NAME, INNER_NAME, None))
-    return F.array_union(F.array_union(every, inner), none)
+
+def readings(text: Column) -> Column:
+    """Templates with every capitalised word as a name, with those inside sentences, and with none; equal ones once."""
+    return _once(_marked(text), lambda marked: F.array_distinct(F.array(*(_words(marked, name) for name in (NAME, INNER_NAME, None)))))
 
 
 def _consistent() -> Column:
@@ -77,37 +93,51 @@ def _consistent() -> Column:
                     & (F.size(found) == F.size(F.array_distinct(found["other"]))))
 
 
+def _short_leaks(texts: DataFrame, items: DataFrame, sizes: list[int]) -> DataFrame:
+    """The texts that hold all words of items of these sizes, in order, with equal names and numbers."""
+    if not sizes:
+        return texts.select("doc_id", F.lit(None).cast(items.schema["item_id"].dataType).alias("item_id"), "text_key",
+                            F.lit(1.0).alias("similarity")).limit(0)
+    wanted = items.where(F.size("item_words") < WIDTH).select("item_id", F.xxhash64("item_values").alias("window"))
+    found = F.concat(*(F.coalesce(F.flatten(windows(F.array(values(F.col("text"))), width=size)["hashes"]), F.array().cast("array<bigint>")) for size in sizes))
+    return (texts.select("doc_id", "text_key", F.explode(F.array_distinct(found)).alias("window")).join(wanted, "window")
+            .select("doc_id", "item_id", "text_key", F.lit(1.0).alias("similarity")))
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, text_key, similarity`` for every document and item that it leaks.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
     ``text``; other columns are ignored. ``similarity`` is the share of the item's windows that the
-    document holds. Null and empty texts leak nothing. Items of fewer than 7
-    words are too short to be told from chance. Copies are looked up once, and
-    each is reported; repeated rows give one.
+    document holds. Null and empty texts leak nothing. Items shorter than a window are
+    found with their own names and numbers only. Each copy is reported; repeated rows give one.
     """
-    items = kept(benchmark.select("item_id", template(F.col("text")).alias("item_words"), values(F.col("text")).alias("item_values"),
-                                  all_windows(F.col("text")).alias("item_windows"))
-                 .where(F.size("item_words") >= WIDTH + STRIDE - 1).distinct(), "items")
-    wanted = kept(items.select("item_id", F.explode("item_windows").alias("w"))
-                  .select("item_id", "w.window", F.col("w.place").alias("item_place")), "windows")
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    looked_up = (texts.select("text_key", F.explode(all_windows(F.col("text"), STRIDE)).alias("w"))
-                 .select("text_key", "w.window", "w.place"))
+    every = kept(benchmark.select("item_id", template(F.col("text")).alias("item_words"), values(F.col("text")).alias("item_values"),
+                                  windows(readings(F.col("text"))).alias("item_windows"))
+                 .where(F.size("item_words") > 0).distinct(), "items")
+    sizes = {row[0] for row in every.select(F.least(F.size("item_words"), F.lit(WIDTH + STRIDE - 1))).distinct().collect()}
+    short = _short_leaks(texts, every, sorted(size for size in sizes if size < WIDTH))
+    items = every.where(F.size("item_words") >= WIDTH)
+    # An item of few windows can lie between the places of a longer stride.
+    stride = min(STRIDE, max(1, min(sizes - set(range(WIDTH)), default=WIDTH) - WIDTH + 1))
+    wanted = kept(items.select("item_id", F.explode("item_windows").alias("w"))
+                  .select("item_id", F.explode("w.hashes").alias("window"), F.col("w.place").alias("item_place")), "windows")
+    looked_up = (texts.select("text_key", F.explode(windows(readings(F.col("text")), stride)).alias("w"))
+                 .select("text_key", F.explode("w.hashes").alias("window"), "w.place"))
     met = kept(looked_up.join(wanted, "window").groupBy("text_key", "item_id")
                .agg(F.collect_set(F.col("place") - F.col("item_place")).alias("shifts")), "met")
     # The list of matches grows with the documents, so it is sorted, never broadcast.
     candidates = kept(texts.join(met.join(items.select("item_id", "item_windows"), "item_id").hint("merge"), "text_key").select(
         "doc_id", "item_id", "text_key", "shifts", template(F.col("text")).alias("words"), values(F.col("text")).alias("values"),
-        F.array_intersect(F.col("item_windows")["window"], all_windows(F.col("text"))["window"]).alias("held")), "candidates")
-    places = lambda found: F.size(F.array_distinct(found["place"]))
+        F.array_intersect(F.flatten(F.col("item_windows")["hashes"]), F.flatten(windows(readings(F.col("text")))["hashes"])).alias("held")), "candidates")
     return (candidates.join(items, "item_id")
-            .withColumn("similarity", places(F.filter("item_windows", lambda w: F.array_contains("held", w["window"])))
-                        / places(F.col("item_windows")))
+            .withColumn("similarity", F.size(F.filter("item_windows", lambda w: F.arrays_overlap(w["hashes"], "held")))
+                        / F.size("item_windows"))
             .where(F.col("similarity") >= SIMILARITY)
             .withColumn("item_slots", F.filter(F.sequence(F.lit(0), F.size("item_words") - 1),
                                                lambda place: F.get("item_words", place) < "\x04"))
-            .where(_consistent())
+            .where(_consistent()).select("doc_id", "item_id", "text_key", "similarity").unionByName(short)
             .groupBy("doc_id", "item_id", "text_key").agg(F.max("similarity").alias("similarity")))
 
 
