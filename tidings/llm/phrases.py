@@ -26,7 +26,7 @@ from tidings.llm.storage import corpus_table, kept
 from tidings.llm.words import Words, mix, sliced, split_words
 
 #: Words in a shard; a longer text is a shard of its own.
-SHARD_WORDS = 3_000_000
+SHARD_WORDS = 1_000_000
 UNKNOWN = "und"
 
 INDEX = "names array<binary>, langs array<string>, codes array<long>, transform binary"
@@ -97,6 +97,13 @@ def _spelled(words: Words, chosen: np.ndarray) -> pa.Array:
                                                            pa.py_buffer(np.ascontiguousarray(words.data[at]))])
 
 
+def _in_order(numbers: np.ndarray) -> np.ndarray:
+    """The places of numbers below 2^31 in rising order, equal ones by place."""
+    packed = (numbers.astype(np.int64) << 32) | np.arange(len(numbers))
+    packed.sort()
+    return packed & 0xFFFFFFFF
+
+
 def transform(text: np.ndarray) -> np.ndarray:
     """The word before each suffix, in the order of the suffixes; 0 before the first word of a piece.
 
@@ -106,7 +113,7 @@ def transform(text: np.ndarray) -> np.ndarray:
     size, ends = len(text), np.flatnonzero(text == 0)
     rank = text + len(ends) - 1
     rank[ends] = np.arange(len(ends))
-    step, order = 1, np.argsort(rank, kind="stable")
+    step, order = 1, _in_order(rank)
     while True:
         ordered = rank[order]
         fresh = np.append(True, ordered[1:] != ordered[:-1])
@@ -118,7 +125,7 @@ def transform(text: np.ndarray) -> np.ndarray:
         open_rows = np.flatnonzero(tied)
         members = order[open_rows]
         later = rank[np.minimum(members + step, size - 1)]
-        again = np.lexsort((later, rank[members]))
+        again = np.argsort((rank[members] << 32) | later)
         order[open_rows] = members[again]
         group, later = rank[members[again]], later[again]
         new = np.append(True, (group[1:] != group[:-1]) | (later[1:] != later[:-1]))
@@ -145,7 +152,7 @@ class Intervals:
     """All phrases of one length as intervals of a shard's sorted suffixes, grown word by word."""
 
     def __init__(self, transformed: np.ndarray):
-        following = np.argsort(transformed, kind="stable")
+        following = _in_order(transformed)
         self.ends = int(np.searchsorted(transformed[following], 1))
         #: For every suffix that starts with a word, that word and the row of the suffix after it.
         self.word, self.next = transformed[following[self.ends:]], following[self.ends:] - self.ends
