@@ -29,7 +29,7 @@ from tidings.llm.words import Words, mix, sliced, split_words
 SHARD_WORDS = 1_000_000
 UNKNOWN = "und"
 
-INDEX = "names array<binary>, langs array<string>, codes array<long>, transform binary"
+INDEX = "names array<binary>, langs array<string>, size int, transform binary"
 
 #: A-Z lower-cased and the marks that end a piece turned into line breaks.
 PLAIN = np.arange(256, dtype=np.uint8)
@@ -41,8 +41,9 @@ def _plain(texts: pa.Array) -> pa.Array:
     """Texts as lower-cased bytes with a line break for each mark that ends a piece."""
     texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     _, offsets, data = texts.buffers()
-    data = PLAIN[np.frombuffer(data or b"", dtype=np.uint8)]
-    return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, offsets, pa.py_buffer(data)], offset=texts.offset)
+    offsets = np.frombuffer(offsets, dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = PLAIN[np.frombuffer(data or b"", dtype=np.uint8)[offsets[0]:offsets[-1]]]
+    return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(offsets - offsets[0]), pa.py_buffer(data)])
 
 
 class _Shard:
@@ -56,13 +57,10 @@ class _Shard:
     def add(self, texts: pa.Array, langs: pa.Array) -> None:
         words = split_words(_plain(texts))
         rows = np.repeat(np.arange(len(texts)), words.lengths())
-        langs = pc.dictionary_encode(langs)
-        own = np.array([hash_text(lang) for lang in langs.dictionary.to_pylist()], dtype=np.uint64)
-        lang = langs.indices.to_numpy()[rows]
-        codes = mix(words.hashes(lower=False) ^ own[lang]) | np.uint64(1)
+        codes = _codes(words, langs, rows)
         distinct, first = np.unique(codes, return_index=True)
         self.tables.append(pa.table({"code": distinct, "name": _spelled(words, first),
-                                     "lang": langs.dictionary.take(pa.array(lang[first]))}))
+                                     "lang": langs.take(pa.array(rows[first]))}))
         breaks = np.zeros(len(words.data) + 1, dtype=np.int64)
         np.cumsum(words.data == 10, out=breaks[1:])
         piece = breaks[words.starts] + rows
@@ -71,21 +69,45 @@ class _Shard:
         self.size += len(codes)
 
     def index(self) -> pa.RecordBatch:
-        table = pa.concat_tables(self.tables)
+        """The index of all texts so far, with frequent words numbered first, which packs best."""
+        table = pa.concat_tables(self.tables).combine_chunks()
         codes, first = np.unique(table.column("code").to_numpy(), return_index=True)
-        table = table.take(pa.array(first))
         text = np.concatenate(self.codes)
         numbers = np.searchsorted(codes, text) + 1
         numbers[text == 0] = 0
-        single = lambda name, kind: pa.array([table.column(name).combine_chunks()], pa.list_(kind))
+        common = np.argsort(-np.bincount(numbers, minlength=len(codes) + 1)[1:], kind="stable")
+        places = np.zeros(len(codes) + 1, dtype=np.int64)
+        places[common + 1] = np.arange(1, len(codes) + 1)
+        table = table.take(pa.array(first[common]))
+        whole = lambda name: pa.ListArray.from_arrays(pa.array([0, len(codes)], pa.int32()),
+                                                      table.column(name).combine_chunks())
         return pa.RecordBatch.from_arrays(
-            [single("name", pa.binary()), single("lang", pa.string()), pa.array([codes.view(np.int64)], pa.list_(pa.int64())),
-             pa.array([transform(numbers).astype(np.int32).tobytes()], pa.binary())],
-            names=["names", "langs", "codes", "transform"])
+            [whole("name"), whole("lang"), pa.array([len(text)], pa.int32()),
+             pa.array([_packed(transform(places[numbers]))], pa.binary())], names=["names", "langs", "size", "transform"])
 
 
-def hash_text(text: str) -> int:
-    return int(split_words(pa.array([b"-" + text.encode().hex().encode()])).hashes()[0])
+def _codes(words: Words, langs: pa.Array, rows: np.ndarray) -> np.ndarray:
+    """A number other than 0 for every word in its row's language, the same in all shards."""
+    langs = pc.dictionary_encode(langs)
+    spelled = pa.array([lang.encode().hex().encode() + b"-" for lang in langs.dictionary.to_pylist()], pa.binary())
+    own = split_words(spelled).hashes()
+    return mix(words.hashes(lower=False) ^ own[langs.indices.to_numpy()[rows]]) | np.uint64(1)
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2^31, compressed with their first bytes together, then their second ones, and so on."""
+    return pa.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+
+
+class _Index:
+    """One row of the index table, ready for use."""
+
+    def __init__(self, table: pa.Table | pa.RecordBatch, row: int = 0):
+        size = table.column("size")[row].as_py()
+        data = pa.decompress(table.column("transform")[row].as_buffer(), decompressed_size=4 * size, codec="zstd")
+        self.transform = np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(4, -1).T).view("<i4").ravel()
+        self.names, self.langs = table.column("names")[row].values, table.column("langs")[row].values
+        self.codes = _codes(split_words(self.names), self.langs, np.arange(len(self.names)))
 
 
 def _spelled(words: Words, chosen: np.ndarray) -> pa.Array:
@@ -195,15 +217,15 @@ def _report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words and pairs of each shard, by hash, with their counts."""
     for batch in batches:
         for row in range(batch.num_rows):
-            codes = np.array(batch.column("codes")[row].values).view(np.uint64)
-            intervals = Intervals(np.frombuffer(batch.column("transform")[row].as_buffer(), dtype=np.int32))
+            index = _Index(batch, row)
+            intervals = Intervals(index.transform)
             for length in (1, 2):
                 if length == 2:
                     intervals.extend()
                 rows, counts = intervals.counted()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(rows), batch.column("shard")[row].as_py())),
-                     pa.array(_hashes(codes, intervals, rows, length).view(np.int64)), pa.array(counts.astype(np.int32))],
+                     pa.array(_hashes(index.codes, intervals, rows, length).view(np.int64)), pa.array(counts.astype(np.int32))],
                     names=["shard", "phrase", "n"])
 
 
@@ -212,17 +234,17 @@ def _spell(shard: pa.Table, frequent: pa.Table, longest: int) -> pa.Table:
     parts = [pa.table({"lang": pa.array([], pa.string()), "phrase": pa.array([], pa.string()),
                        "words": pa.array([], pa.int32()), "n": pa.array([], pa.int64())})]
     if shard.num_rows and frequent.num_rows:
-        codes = np.array(shard.column("codes")[0].values).view(np.uint64)
-        names, langs = shard.column("names")[0].values.cast(pa.string()), shard.column("langs")[0].values
+        index = _Index(shard)
+        names = index.names.cast(pa.string())
         known = np.sort(frequent.column("phrase").to_numpy().view(np.uint64))
-        intervals = Intervals(np.frombuffer(shard.column("transform")[0].as_buffer(), dtype=np.int32))
+        intervals = Intervals(index.transform)
         allowed = None
         for length in range(1, longest + 1):
             if length > 1:
                 intervals.extend(allowed)
             rows, counts = intervals.counted()
             if length <= 2:
-                hashes = _hashes(codes, intervals, rows, length)
+                hashes = _hashes(index.codes, intervals, rows, length)
                 wanted = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
                 intervals.keep(rows, wanted)
                 rows, counts = rows[wanted], counts[wanted]
@@ -235,7 +257,7 @@ def _spell(shard: pa.Table, frequent: pa.Table, longest: int) -> pa.Table:
                 spelled.append(names.take(pa.array(intervals.word[at] - 1)))
                 at = np.maximum(intervals.next[at], 0)
             parts.append(pa.table({
-                "lang": langs.take(pa.array(first - 1)), "phrase": pc.binary_join_element_wise(*spelled, " "),
+                "lang": index.langs.take(pa.array(first - 1)), "phrase": pc.binary_join_element_wise(*spelled, " "),
                 "words": pa.array(np.full(len(rows), length, dtype=np.int32)), "n": pa.array(counts.astype(np.int64))}))
     return pa.concat_tables(parts)
 
@@ -243,7 +265,7 @@ def _spell(shard: pa.Table, frequent: pa.Table, longest: int) -> pa.Table:
 def frequent_phrases(index: DataFrame, longest: int, least: int) -> DataFrame:
     """``(lang, phrase, words, n)``: phrases of up to ``longest`` words that occur ``least`` times in all shards."""
     total = F.sum("n").over(Window.partitionBy("phrase"))
-    frequent = (index.select("shard", "codes", "transform").mapInArrow(_report, "shard long, phrase long, n int")
+    frequent = (index.mapInArrow(_report, "shard long, phrase long, n int")
                 .withColumn("total", total).where(F.col("total") >= least).select("shard", "phrase"))
     return kept(index.groupBy("shard").cogroup(frequent.groupBy("shard"))
                 .applyInArrow(lambda shard, known: _spell(shard, known, longest),
@@ -279,7 +301,7 @@ def collocations(docs: DataFrame, longest: int = 5, least: int = 100, share: int
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"))
     index = kept(texts.mapInArrow(build_shards, INDEX).withColumn("shard", F.monotonically_increasing_id()), "shards")
     phrases = frequent_phrases(index, longest, least)
-    sizes = kept(index.select("transform", "langs").mapInArrow(_sizes, "lang string, n long")
+    sizes = kept(index.mapInArrow(_sizes, "lang string, n long")
                  .groupBy("lang").agg(F.sum("n").alias("n")), "sizes")
 
     counts = phrases.select("lang", F.col("phrase").alias("part"), F.col("n").alias("count"))
@@ -304,8 +326,8 @@ def _sizes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The number of words of each language in each shard."""
     for batch in batches:
         for row in range(batch.num_rows):
-            words = np.frombuffer(batch.column("transform")[row].as_buffer(), dtype=np.int32)
-            langs = pc.dictionary_encode(batch.column("langs")[row].values)
+            index = _Index(batch, row)
+            words, langs = index.transform, pc.dictionary_encode(index.langs)
             found = np.bincount(langs.indices.to_numpy()[words[words > 0] - 1], minlength=len(langs.dictionary))
             yield pa.RecordBatch.from_arrays([langs.dictionary, pa.array(found.astype(np.int64))], names=["lang", "n"])
 
