@@ -128,3 +128,17 @@ def author_top_hashtags(enriched: DataFrame, k: int = 3) -> DataFrame:
     order = Window.partitionBy("user").orderBy(F.desc("n"), F.asc("hashtag"))
     ranked_tags = counts.withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked_tags.where(F.col("rank") <= k).select("user", "rank", "hashtag", "n")
+
+
+def rising_hashtags(counts: DataFrame, k: int = 10) -> DataFrame:
+    """For each day the ``k`` tags whose use rose most over the calendar day before.
+
+    ``counts`` has one row ``(day, hashtag, n)`` for each day and tag. A tag without a row for
+    the day before had no use then. Ties go to the larger ``n``, then to the tag in code point order.
+    """
+    before = counts.select(F.date_add("day", 1).alias("day"), "hashtag", F.col("n").alias("n_before"))
+    rose = (counts.join(before, ["day", "hashtag"], "left").fillna(0, ["n_before"])
+            .where(F.col("n") > F.col("n_before")))
+    order = Window.partitionBy("day").orderBy(F.desc(F.col("n") - F.col("n_before")), F.desc("n"), "hashtag")
+    return (rose.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("day", "rank", "hashtag", "n", "n_before"))
