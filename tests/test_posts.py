@@ -21,6 +21,11 @@ PAYLOADS = [
     b'{"user":"u","tweet":"caf\\u00e9 \\ud83e\\udd14","followers_count":"n/a",'
     b'"retweet_count":1.5,"favorite_count":"7","created_at":"2026-01-05T08:09:10.123Z"}',
     b'\xff\xfe{"tweet":"a"}',
+    # Payloads that would close the JSON around them early, or bring more than one value.
+    b'{"tweet":"a"},"x":1', b'{"tweet":"a"}}] junk', b'{"tweet":"a"}},{"post":{"tweet":"b"}', b'{"tweet":"a"},{"tweet":"b"}',
+    b'{"tweet":"a"}] junk', b'{"tweet":"a"},{"end of payload":"1"}] junk', b'{"tweet":"a"} junk', b'1],[2', b'{"tweet":"a"},',
+    b',{"tweet":"a"}', b'{"tweet":"a","end of payload":"1"}', b'[[1]]', b'[]', b'{}', b'true', b'12', b' {"tweet":"a"} ',
+    b'[{"tweet":"a"}', b'null,null', b'{"tweet":{"a":[1,{"b":null}]}}', b'"a","b"', b'"a"',
 ]
 
 

@@ -31,11 +31,18 @@ def readable_payload(payload: Column) -> Column:
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _inside_object(payload: Column, schema: str) -> Column:
-    """The payload parsed as the value in a list of one object, so that text after it is an error."""
-    text = payload.cast("string")
-    wrapped = F.concat(F.lit('[{"post":'), F.when(F.is_valid_utf8(text), text), F.lit("}]"))
-    return F.from_json(wrapped, f"array<struct<post: {schema}>>", STRICT)
+def _parsed(payload: Column, kind: str) -> Column:
+    """The payload parsed as one JSON value of the type ``kind``, in an array of one element, null if it isn't one.
+
+    It is read as the first of two values in a list. The second, the payload's checksum, shows
+    that the payload neither closes the list nor brings further values.
+    """
+    text, last = payload.cast("string"), F.xxhash64(payload).cast("string")
+    pair = F.concat(F.lit("["), F.when(F.is_valid_utf8(text), text), F.lit(',{"end of payload":"'), last, F.lit('"}]'))
+    end = (lambda value: F.get_json_object(value, "$['end of payload']")) if kind == "string" else (
+        lambda value: value["end of payload"])
+    return F.transform(F.array(F.from_json(pair, f"array<{kind}>", STRICT)),
+                       lambda values: F.when((F.size(values) == 2) & (end(F.get(values, F.lit(1))) == last), F.get(values, F.lit(0))))
 
 
 def post_fields(payload: Column, fields=POST_FIELDS) -> Column:
@@ -44,8 +51,9 @@ def post_fields(payload: Column, fields=POST_FIELDS) -> Column:
     It is a generator with one row for each row: Spark then doesn't repeat the
     parse for filters on the fields.
     """
-    kinds = ", ".join(f"`{name}`: string" for name in fields)
-    return F.inline_outer(_inside_object(payload, f"struct<{kinds}>"))
+    kinds = ", ".join(f"`{name}`: string" for name in (*fields, "end of payload"))
+    named = lambda post: F.when(post.isNotNull(), F.struct(*[post[name].alias(name) for name in fields]))
+    return F.explode(F.transform(_parsed(payload, f"struct<{kinds}>"), named))
 
 
 def rejection_reason(payload: Column, post: Column) -> Column:
@@ -53,7 +61,7 @@ def rejection_reason(payload: Column, post: Column) -> Column:
 
     Only records without an object are parsed again, as any JSON value.
     """
-    value = F.get(_inside_object(payload, "string"), F.lit(0))["post"]
+    value = F.get(_parsed(payload, "string"), F.lit(0))
     is_null = payload.cast("string").rlike("^[ \\t\\r\\n]*null[ \\t\\r\\n]*\\z")
     return (F.when(payload.isNull(), F.lit(NULL_PAYLOAD))
             .when(post["tweet"].isNotNull(), F.lit(VALID))
