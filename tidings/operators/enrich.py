@@ -77,3 +77,17 @@ def enrich_typed(posts: DataFrame, scorer: Scorer, keep=()) -> DataFrame:
     """The same chain for posts that already carry typed fields (e.g. exports)."""
     cols = [*keep, *[c for c in ENRICHED_COLUMNS if c not in ("msg_partition", "msg_offset")]]
     return weigh(scorer(add_text_features(posts))).select(*cols)
+
+
+def rescored(posts: DataFrame, entries: dict[str, float]) -> DataFrame:
+    """Enriched posts with the lexicon's sentiment where it was unknown though there is text.
+
+    These rows get a new engagement and ``rescored`` becomes true; all others stay as they are.
+    """
+    waiting = (F.col("sentiment") == "unknown") & (F.col("cleaned_tweet") != "")
+    marked = posts.withColumn("waiting", waiting).withColumn("polarity", S.polarity(F.col("cleaned_tweet"), entries))
+    label = F.when(F.col("waiting"), S.polarity_label(F.col("polarity"))).otherwise(F.col("sentiment"))
+    weight = S.engagement(F.col("followers_count"), F.col("favorite_count"), F.col("retweet_count"), F.col("sentiment"))
+    return (marked.withColumn("sentiment", label)
+            .withColumn("engagement", F.when(F.col("waiting"), weight).otherwise(F.col("engagement")))
+            .withColumn("rescored", F.col("rescored") | F.col("waiting")).drop("waiting", "polarity"))
