@@ -96,3 +96,15 @@ def test_export_round_trip(spark, odd_dir, scratch):
     assert files == rows.select("response_id").distinct().count()
     header = spark.read.text(scratch).first().value.split(",")
     assert header == sorted(header)
+
+
+def test_growth_between_fetches(spark):
+    # Counts made up for the test; two rows share a time of fetching.
+    at = lambda hour: dt.datetime(2026, 1, 1, hour)
+    rows = [("a", at(1), 1, 0, 5, 10), ("a", at(3), 2, 0, 9, 10), ("a", at(3), 3, 0, 8, None), ("a", at(3), 3, 1, 7, 11),
+            ("a", at(4), 4, 0, None, 12), ("a", at(8), 5, 0, 1, 2), ("b", at(1), 1, 1, 1, 1), ("b", at(1), 2, 1, 1, 1),
+            (None, at(1), 1, 2, 1, 1), (None, at(2), 1, 2, 1, 1)]
+    posts = spark.createDataFrame(rows, "post_id string, fetched_at timestamp, response_id long, position int,"
+                                        " retweet_count long, like_count long")
+    found = sorted(map(tuple, Q.metric_growth(posts).collect()), key=lambda row: row[1])
+    assert found == [("a", at(3), at(1), 2, 1, 1.5), ("a", at(4), at(3), None, 1, None), ("a", at(8), at(4), None, -10, None)]

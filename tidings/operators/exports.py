@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions.metrics import metric_pairs, metric_present, metric_value
+from tidings.functions.values import parse_post_time
 from tidings.operators.search import METRIC_FIELDS, attach_authors
 
 # Export columns besides the record position, in code point order.
@@ -64,3 +65,16 @@ def published_messages(exports: DataFrame, run_time: Column | None = None) -> Da
         F.coalesce("created_at", now).alias("created_at"),
         F.col("created_at").alias("file_created_at"),
         *[c.alias(k) for k, c in counts.items()])
+
+
+def typed_exports(exports: DataFrame) -> DataFrame:
+    """Posts of export files with real types, one for each row (copies kept).
+
+    Where ``id`` equals ``author_id`` the collector wrote the author's id over the post's, so ``post_id`` is null.
+    """
+    pairs = metric_pairs(F.col("public_metrics"))
+    return exports.select(
+        "export_file", F.when(~F.col("id").eqNullSafe(F.col("author_id")), F.col("id")).alias("post_id"),
+        "author_id", "username", "text", "lang", parse_post_time(F.col("created_at")).alias("created_at"),
+        F.when(F.col("verified") == "True", True).when(F.col("verified") == "False", False).alias("verified"),
+        *[metric_value(pairs, name).alias(name) for name in ("retweet_count", "like_count")])

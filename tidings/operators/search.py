@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 METRIC_FIELDS = ("retweet_count", "reply_count", "like_count", "quote_count",
@@ -113,3 +113,22 @@ def keyword_search(posts: DataFrame, keywords: list[str], lang: str) -> DataFram
     """Posts in ``lang`` whose text contains any keyword phrase as a whole word."""
     return posts.where((F.col("lang") == lang)
                        & F.col("text").rlike(keyword_pattern(keywords)))
+
+
+def metric_growth(posts: DataFrame) -> DataFrame:
+    """What each post gained in reposts and likes from one fetch to the next.
+
+    ``posts`` are those of :func:`response_posts` with ``fetched_at``. A post has one version for each time of
+    fetching: of several rows, the one with the larger ``response_id``, then the larger ``position``.
+    There is one row for each version but the first. Losses are negative; an unknown count gives an unknown gain.
+    """
+    counts = ("retweet_count", "like_count")
+    versions = (posts.where(F.col("post_id").isNotNull()).groupBy("post_id", "fetched_at")
+                .agg(F.max_by(F.struct(*counts), F.struct("response_id", "position")).alias("now")))
+    before = Window.partitionBy("post_id").orderBy("fetched_at")
+    pairs = versions.select("post_id", "fetched_at", "now", F.lag("fetched_at").over(before).alias("previous_fetched_at"),
+                            F.lag("now").over(before).alias("then")).where(F.col("previous_fetched_at").isNotNull())
+    retweets, likes = [F.col(f"now.{name}") - F.col(f"then.{name}") for name in counts]
+    hours = (F.unix_micros("fetched_at") - F.unix_micros("previous_fetched_at")) / 3_600_000_000
+    return pairs.select("post_id", "fetched_at", "previous_fetched_at", retweets.alias("retweet_gain"), likes.alias("like_gain"),
+                        ((retweets + likes) / hours).alias("gain_per_hour"))

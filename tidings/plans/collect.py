@@ -77,6 +77,11 @@ def merge_collected_posts(spark: SparkSession, base_dir: str, table: str | None
     return collected_posts(spark, table)
 
 
+def post_metric_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reposts and likes that each post gained between fetches, also by the hour."""
+    return Q.metric_growth(Q.response_posts(_responses(spark, base_dir), carry=("fetched_at",)))
+
+
 def keyword_post_search(spark: SparkSession, base_dir: str) -> DataFrame:
     merged = Q.merge_posts(Q.response_posts(_responses(spark, base_dir), carry=("fetched_at",)))
     return Q.keyword_search(merged, TOPIC_KEYWORDS, TOPIC_LANG).select("post_id", "text")
@@ -111,6 +116,22 @@ SELECT post_id, text, created_at, lang, author_id, retweet_count, reply_count, l
 FROM versions WHERE rn = 1
 """
 
+POST_METRIC_GROWTH_SQL = """
+WITH posts AS (""" + SEARCH_RESPONSE_POSTS_SQL + """),
+versions AS (
+  SELECT post_id, r.fetched_at, retweet_count, like_count
+  FROM posts p JOIN search_responses r USING (response_id)
+  WHERE post_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY post_id, r.fetched_at ORDER BY p.response_id DESC, p.position DESC) = 1),
+pairs AS (
+  SELECT *, lag(fetched_at) OVER w AS previous_fetched_at,
+         retweet_count - lag(retweet_count) OVER w AS retweet_gain, like_count - lag(like_count) OVER w AS like_gain
+  FROM versions WINDOW w AS (PARTITION BY post_id ORDER BY fetched_at))
+SELECT post_id, fetched_at, previous_fetched_at, retweet_gain, like_gain,
+       (retweet_gain + like_gain) / ((epoch_us(fetched_at) - epoch_us(previous_fetched_at)) / 3600000000.0) AS gain_per_hour
+FROM pairs WHERE previous_fetched_at IS NOT NULL
+"""
+
 KEYWORD_POST_SEARCH_SQL = """
 WITH merged AS (""" + MERGE_COLLECTED_POSTS_SQL + """)
 SELECT post_id, text FROM merged

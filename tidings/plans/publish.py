@@ -10,20 +10,36 @@ from tidings.operators.enrich import enrich_typed, lexicon_scorer
 from tidings.operators.exports import published_messages
 from tidings.operators.posts import COUNT_FIELDS, extract_posts
 from tidings.plans.common import lexicon
+from tidings.schemas import EXPORT_COLUMNS
 from tidings.session import new_run_dir
-from tidings.sources.files import read_csv_by_header
+from tidings.sources.files import read_csv_by_header, write_export_files
 from tidings.sources.messages import message_value, write_messages_batch
 from tidings.sources.tables import read_table, spread
+from tidings.streaming.jobs import start_export_load
 
 MESSAGE_FIELDS = ("user", "tweet", "created_at", "followers_count", "retweet_count",
                   "favorite_count")
+FILLED_FLAGS = ("followers_filled", "retweets_filled", "favorites_filled")
 
 
 def publish_post_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One message per export row: six fields and flags for counts the cell lacked."""
-    msgs = published_messages(read_table(spark, base_dir, "post_exports"))
-    return msgs.select("export_file", *MESSAGE_FIELDS,
-                       "followers_filled", "retweets_filled", "favorites_filled")
+    """Write the exports as the collector's files, publish these, and return the messages.
+
+    There is one message for each export row: six fields and flags for counts the cell lacked.
+    """
+    run = new_run_dir(spark, "publish")
+    write_export_files(read_table(spark, base_dir, "post_exports"), f"{run}/exports")
+    publish_export_files(spark, f"{run}/exports", f"{run}/messages")
+    return spark.read.parquet(f"{run}/messages").select("export_file", *MESSAGE_FIELDS, *FILLED_FLAGS)
+
+
+def load_export_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the exports as the collector's files and load their folder as a stream into one post table."""
+    run = new_run_dir(spark, "export-load")
+    write_export_files(read_table(spark, base_dir, "post_exports"), f"{run}/exports")
+    arriving = read_csv_by_header(spark, f"{run}/exports", list(EXPORT_COLUMNS), stream=True)
+    start_export_load(arriving, f"{run}/posts", f"{run}/checkpoint", {"availableNow": True}).awaitTermination()
+    return spark.read.parquet(f"{run}/posts")
 
 
 def message_payloads(messages: DataFrame) -> DataFrame:
@@ -33,10 +49,15 @@ def message_payloads(messages: DataFrame) -> DataFrame:
 
 def publish_export_files(spark: SparkSession, export_dir: str, target: str, fmt: str = "parquet",
                          run_time: str | None = None) -> None:
-    """Read the collector's CSV files by header and publish each row as a JSON message."""
-    exports = read_csv_by_header(spark, export_dir)
+    """Read the collector's CSV files by their headers and publish each row as a JSON message.
+
+    Files keep a message's fields and flags as columns beside its value.
+    """
+    exports = read_csv_by_header(spark, export_dir, list(EXPORT_COLUMNS))
     published = published_messages(exports, F.lit(run_time) if run_time else None)
-    write_messages_batch(message_payloads(published), fmt, target)
+    value = message_value(*MESSAGE_FIELDS).alias("value")
+    kept = () if fmt == "kafka" else ("export_file", *MESSAGE_FIELDS, *FILLED_FLAGS)
+    write_messages_batch(published.select(value, *kept), fmt, target)
 
 
 def export_payload_round_trip(spark: SparkSession, base_dir: str, run_time: str = "2026-04-01 00:00:00") -> DataFrame:

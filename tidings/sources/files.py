@@ -8,8 +8,15 @@ read in parallel, one task each.
 
 from __future__ import annotations
 
+import csv
+import io
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Cells are written and read exactly: no white space trimming on either side.
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"',
@@ -17,17 +24,71 @@ CSV_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"
                "ignoreTrailingWhiteSpace": "false"}
 
 
+def _records(batches: Iterable[pa.RecordBatch], columns: list[str]) -> Iterator[pa.RecordBatch]:
+    """The rows of whole CSV files, one file in each row, with the cells under their file's own header."""
+    csv.field_size_limit(1 << 30)
+    for batch in batches:
+        carried = [i for i, name in enumerate(batch.schema.names) if name != "value"]
+        for at, text in enumerate(batch.column("value").to_pylist()):
+            rows = csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline=""), quoting=csv.QUOTE_NOTNULL)
+            header = next(rows, [])
+            # A blank line is a row with a blank cell where the file has one column, and nothing elsewhere.
+            rows = [row for row in rows if row or len(header) == 1]
+            place = {name: i for i, name in enumerate(header)}
+            cells = [[row[place[name]] if name in place and place[name] < len(row) else None for row in rows]
+                     for name in columns]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, pa.string()) for column in cells]
+                + [batch.column(i).take(pa.array([at] * len(rows), pa.int64())) for i in carried],
+                names=[*columns, *[batch.schema.names[i] for i in carried]])
+
+
+def _headers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        headers = (next(csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")), [])
+                   for text in batch.column("value").to_pylist())
+        yield pa.RecordBatch.from_arrays([pa.array(sorted({name for header in headers for name in header}), pa.string())],
+                                         names=["name"])
+
+
 def read_csv_by_header(spark: SparkSession, path: str, columns: list[str] | None = None,
-                       with_file_name: bool = True) -> DataFrame:
-    """All-string CSV read by header name; blank cells are null, quoted ``""`` is empty."""
-    df = spark.read.options(**CSV_OPTIONS).csv(path)
+                       with_file_name: bool = True, stream: bool = False, **options: str) -> DataFrame:
+    """CSV files as text columns, each read by its own header, as a table or as a stream of arriving files.
+
+    Files may differ in their columns and in their order: a column that a file lacks is null in its rows.
+    Blank cells are null, quoted ``""`` is empty. ``columns`` names the wanted columns; without it (not for
+    streams) all that occur in some file come back. ``export_file`` is the name of the file, or of the folder
+    ``export_file=<name>`` that holds it. Every file is read by one task, as its cells may span lines.
+    """
+    files = (spark.readStream if stream else spark.read).options(**options).text(path, wholetext=True)
+    if columns is None:
+        columns = sorted(row.name for row in files.select("value").mapInArrow(_headers, "name string").distinct().collect())
     if with_file_name:
-        df = df.withColumn("export_file", F.regexp_extract(
-            F.col("_metadata.file_path"), "([^/]+)$", 1))
-    if columns:
-        df = df.select(*[F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c)
-                         for c in columns])
-    return df
+        name = F.regexp_extract("_metadata.file_path", "([^/=]+)(?:/part-[^/]+)?$", 1)
+        files = files.withColumn("export_file", F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))))
+    columns = [name for name in columns if name not in files.columns]
+    schema = StructType([StructField(name, StringType()) for name in columns]
+                        + [field for field in files.schema if field.name != "value"])
+    return files.mapInArrow(partial(_records, columns=columns), schema)
+
+
+def write_export_files(rows: DataFrame, path: str) -> None:
+    """One CSV file for each ``export_file``, in a folder ``export_file=<name>``, with the columns that it needs.
+
+    These are ``text`` and all others that hold a value in one of the file's rows, in sorted order. Null and
+    empty cells are blank. Rows stay in no particular order.
+    """
+    names = sorted(name for name in rows.columns if name != "export_file")
+    used = rows.groupBy("export_file").agg(F.array_compact(F.array(*[
+        F.when(F.lit(name == "text") | (F.count_if(F.col(name) != "") > 0), F.lit(name)) for name in names])).alias("used"))
+    cells = F.create_map(*[part for name in names for part in (F.lit(name), F.col(name))])
+    quoted = lambda cell: F.when(cell != "", F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"')))
+    line = lambda value: F.array_join(F.transform("used", lambda name: F.coalesce(value(name), F.lit(""))), ",")
+    lines = (rows.select("export_file", cells.alias("cells")).join(used, "export_file")
+             .select("export_file", F.lit(1).alias("place"), line(lambda name: quoted(F.col("cells")[name])).alias("value")))
+    heads = used.select("export_file", F.lit(0).alias("place"), line(lambda name: name).alias("value"))
+    (lines.unionByName(heads).repartition("export_file").sortWithinPartitions("export_file", "place")
+     .select("export_file", "value").write.partitionBy("export_file").text(path))
 
 
 def write_exports(rows: DataFrame, path: str, group_col: str, order_col: str,
