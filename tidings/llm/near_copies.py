@@ -202,5 +202,5 @@ def without_near_copies(docs: DataFrame) -> DataFrame:
     The document with the smallest ``doc_id`` stays. Rows without a ``doc_id``
     and repeated rows of one that stays are all kept.
     """
-    dropped = near_copy_groups(docs).where(~F.col("kept")).select(F.col("doc_id").alias("copy")).distinct()
-    return docs.join(kept(dropped, "copies").hint("merge"), F.col("doc_id") == F.col("copy"), "left_anti")
+    copies = kept(near_copy_groups(docs).where(~F.col("kept")).select(F.col("doc_id").alias("copy")).distinct(), "copies")
+    return docs.join(copies.hint("merge"), docs["doc_id"] == copies["copy"], "left_anti")
