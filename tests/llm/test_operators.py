@@ -284,14 +284,17 @@ def test_nearest_vectors_equal_brute_force(spark, monkeypatch, part):
     vectors = random.normal(0, 0.3, (300, 8)).round(2)
     vectors[100:180] = vectors[0]   # ties
     odd = [(900, None), (901, [float("nan")] * 8), (902, [None] * 8), (903, [1.0] * 3), (None, [1.0] * 8), (904, [float("inf")] * 8)]
-    table = spark.createDataFrame([*((k, v.tolist()) for k, v in enumerate(vectors)), *odd],
+    repeated = [(k, vectors[k].tolist()) for k in (0, 50, 100, 101, 250) for _ in range(8)]
+    table = spark.createDataFrame([*((k, v.tolist()) for k, v in enumerate(vectors)), *odd, *repeated],
                                   "vec_id long, embedding array<double>").selectExpr(*CLASHING)
-    whole = np.floor(vectors * 256)
+    # The short vector counts with zeros in its missing places.
+    whole = np.floor(np.vstack([vectors, [1.0] * 3 + [0.0] * 5]) * 256)
+    ids = np.append(np.arange(300), 903)
     expected = set()
     for query in range(0, 300, 50):
         scores = whole @ whole[query]
-        best = [k for k in np.lexsort((np.arange(300), -scores)) if k != query][:5]
-        expected |= {(query, rank, int(k), int(scores[k])) for rank, k in enumerate(best, 1)}
+        best = [k for k in np.lexsort((ids, -scores)) if k != query][:5]
+        expected |= {(query, rank, int(ids[k]), int(scores[k])) for rank, k in enumerate(best, 1)}
     usable = vector_search.whole_vectors(table)
     found = vector_search.nearest(usable, lambda name: F.col(name) % 50 == 0, 5)
     assert {tuple(row) for row in found.collect()} == expected

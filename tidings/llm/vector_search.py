@@ -34,16 +34,17 @@ INDEXED = "vec_id long, cell int, distance double, vector array<double>"
 def whole_vectors(embeddings: DataFrame) -> DataFrame:
     """``vec_id`` and ``vector`` with whole-number components, ``floor(256 * x)``.
 
-    Rows with a null id, a null vector, or null or non-finite components are left
-    out, and so are vectors of another length than most have.
+    Rows with a null id, a null vector, or null or non-finite components are left out, and
+    repeated rows count once. Shorter vectors are filled up with zeros, so that their missing
+    components add nothing to a score.
     """
     usable = embeddings.where(
-        F.col("vec_id").isNotNull() & (F.size("embedding") > 0)
-        & F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)) & ~F.isnan(x)))
-    usual = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return (usable.where(F.size("embedding") == (usual["n"] if usual else 0))
-            .select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE).cast("double"))
-                    .alias("vector")))
+        F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()
+        & F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False))))
+    width = max(usable.agg(F.max(F.size("embedding"))).first()[0] or 0, 1)
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE).cast("double"))
+    missing = F.array_repeat(F.lit(0.0), F.lit(width) - F.size("embedding"))
+    return usable.select("vec_id", F.concat(whole, missing).alias("vector")).distinct()
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
