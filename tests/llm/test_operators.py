@@ -5,6 +5,7 @@ import math
 import os
 import zlib
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -158,51 +159,56 @@ def test_archives_round_trip(spark, scratch):
     assert archives.read_archives(spark, f"{scratch}/none").count() == 0
 
 
+def katz_by_definition(texts):
+    """``chance(u, v, w)`` and ``rest(u, v)``, the part left to words never seen, from plain counts of tokenised texts."""
+    runs = {n: Counter(tuple(padded[k - n + 1:k + 1]) for padded in ([0, 0, *text] for text in texts) for k in range(2, len(padded)))
+            for n in (1, 2, 3)}
+    factors = {n: language_model._discounts(Counter(found.values())) for n, found in runs.items()}
+    lowered = {run: count * (factors[n][count - 1] if count <= 5 else 1) for n, found in runs.items() for run, count in found.items()}
+    after = {}
+    for run in lowered:
+        after.setdefault((len(run), run[:-1]), []).append(run)
+    freed = {key: max(0.1, sum(runs[key[0]][run] - lowered[run] for run in found)) for key, found in after.items()}
+    whole = {key: freed[key] + sum(lowered[run] for run in found) for key, found in after.items()}
+    times = Counter(runs[1].values())
+    unseen = freed[1, ()] / whole[1, ()] / max(1, times[1] ** 2 / (2 * max(times[2], 1)))
+
+    @cache
+    def backoff(context):
+        key = len(context) + 1, context
+        return freed[key] / whole[key] / (1 - sum(chance(*run[1:]) for run in after[key])) if key in after else 1
+
+    def chance(*run):
+        if run in lowered:
+            return lowered[run] / whole[len(run), run[:-1]]
+        return backoff(run[:-1]) * chance(*run[1:]) if len(run) > 1 else unseen
+
+    def rest(*context):
+        return backoff(context) * rest(*context[1:]) if context else freed[1, ()] / whole[1, ()]
+    return chance, rest
+
+
 @pytest.mark.parametrize("share", [2.0 ** -20, 0.004])
 def test_language_model(spark, prose, monkeypatch, share):
-    monkeypatch.setattr(language_model, "SHARE", share)   # the larger one leaves most words and pairs to the tables
-    monkeypatch.setattr(language_model, "PENDING", 700)
-    texts = {k: prose(k % 50, 40) for k in range(120)} | {200: None, 201: "never seen", 202: "BA ba", 203: prose(7, 3000)}
-    docs = documents(spark, [*texts.items(), (202, "BA ba")])
+    monkeypatch.setattr(language_model, "SHARE", share)   # the larger one leaves most runs to the table
+    texts = {k: prose(k % 50, 40) for k in range(120)} | {200: None, 201: "never seen", 202: "BA ba", 203: prose(7, 3000), 204: ""}
+    docs = documents(spark, [*texts.items(), (202, "BA ba"), (None, "BA ba")])
     model = language_model.fit_katz(docs.where("doc_id < 100").select(F.col("text").cast("binary").alias("text")))
-    held, pairs = model.held, model.pairs.toArrow()
     tokens = {k: [*(text or "").lower().split(), None] for k, text in texts.items()}
     counts = Counter(word for k in range(100) for word in tokens[k])
     total, kinds = sum(counts.values()), len(counts)
-    assert total == sum(pairs.column("count").to_pylist())
-
-    # After every context, the words seen after it and all others together have a probability of 1.
-    first, second = language_model._parted(pairs.column("key").to_numpy())
-    logs = held.gains(pairs.column("key").to_numpy(), pairs.column("count").to_numpy()) + held.backoff_logs[first] + held.word_logs[second]
-    own = 10 ** held.word_logs
-    assert math.isclose(own.sum(), 1)
-    for context in range(len(own)):
-        seen = first == context
-        assert math.isclose((10 ** logs[seen]).sum() + 10 ** held.backoff_logs[context] * (1 - own[second[seen]].sum()), 1)
-
-    chance = dict(zip(zip(first.tolist(), second.tolist()), logs.tolist()))
-    hashed = lambda word: language_model.END if word is None else int(
-        language_model.split_words(language_model.pa.array([word])).hashes().view(np.int64)[0])
-    place = {word: int(held.places(np.array([hashed(word)]))[0]) for row in tokens.values() for word in row}
-
-    def log_chance(before, word):
-        """One word's log probability, straight from the definition."""
-        a, b = place[before], place[word]
-        found = chance.get((a, b), held.backoff_logs[a] + held.word_logs[b])
-        if b < len(held.keys):
-            return found
-        count, words = counts[word], held.words
-        alone = words.discounted(np.array([count]))[0] / words.whole() if count else words.unseen()
-        return found + math.log10(alone) - held.word_logs[b]
+    chance, rest = katz_by_definition([tokens[k] for k in range(100)])
+    for context in [(0, 0), (0, tokens[1][0]), tuple(tokens[2][5:7]), ("never", "seen"), ("never", tokens[3][4])]:
+        assert math.isclose(sum(chance(*context, word) for word in counts) + rest(*context), 1)
 
     rows = language_model.text_scores(docs, model).collect()
-    assert len(rows) == len(texts) + 1
+    assert len(rows) == len(texts) + 2
     for row in rows:
-        words = tokens[row.doc_id]
+        words = tokens[202 if row.doc_id is None else row.doc_id]
         base = sum(math.log10((counts[word] + 0.1) / (total + 0.1 * (kinds + 1))) for word in words)
         assert (row.n_tokens, row.n_known) == (len(words), sum(word in counts for word in words))
         assert math.isclose(row.base_score, base, rel_tol=1e-9)
-        assert math.isclose(row.score, sum(map(log_chance, [None, *words], words)), rel_tol=1e-5)
+        assert math.isclose(row.score, sum(math.log10(chance(*run)) for run in zip([0, 0, *words], [0, *words], words)), rel_tol=1e-9)
 
 
 def test_language_model_without_texts(spark):
