@@ -3,12 +3,13 @@
 import collections
 import datetime as dt
 
+import brute as B
 import duckdb
 from pyspark.sql import functions as F
 
 from tidings.operators import search as Q
 from tidings.operators.exports import export_rows
-from tidings.plans.collect import collected_posts, merge_responses
+from tidings.plans.collect import collected_posts, merge_responses, search_topic_report
 from tidings.schemas import SEARCH_RESPONSES
 from tidings.sources.files import read_csv_by_header, write_exports
 from tidings.sources.tables import read_table
@@ -108,3 +109,30 @@ def test_growth_between_fetches(spark):
                                         " retweet_count long, like_count long")
     found = sorted(map(tuple, Q.metric_growth(posts).collect()), key=lambda row: row[1])
     assert found == [("a", at(3), at(1), 2, 1, 1.5), ("a", at(4), at(3), None, 1, None), ("a", at(8), at(4), None, -10, None)]
+
+
+def test_topic_report_matches_plain_python(spark, odd_dir):
+    con = duckdb.connect()
+    lexicon = B.lexicon(con.sql(f"select word, polarity from '{odd_dir}/sentiment_lexicon.parquet'").fetchall())
+    versions, queries = {}, {}
+    for r in _odd_responses(con, odd_dir):
+        for position, post in enumerate(r["data"] or []):
+            if post and post["id"] is not None:
+                order = r["fetched_at"], r["response_id"], position
+                versions[post["id"]] = max(versions.get(post["id"], (order, post)), (order, post), key=lambda version: version[0])
+                queries.setdefault(r["query"], set()).add(post["id"])
+    expected = {}
+    for query, found in queries.items():
+        for _, post in map(versions.get, found):
+            time = B.post_time(post["created_at"])
+            row = expected.setdefault((query, time and time.date()), [set(), collections.Counter(), 0])
+            row[0].add(post["author_id"])
+            row[1][B.sentiment(B.clean_ascii(post["text"] or ""), lexicon)] += 1
+            row[2] += (post["public_metrics"] or {}).get("like_count") or 0
+    rows = search_topic_report(spark, odd_dir).collect()
+    assert len(rows) == len(expected)
+    for row in rows:
+        authors, labels, likes = expected[row.query, row.day]
+        assert (row.authors, row.likes, row.posts) == (len(authors - {None}), likes, labels.total())
+        assert [row[label] for label in ("positive", "negative", "neutral", "unknown")] == \
+               [labels[label] for label in ("positive", "negative", "neutral", "unknown")]

@@ -117,3 +117,18 @@ def binary_metrics(pairs: DataFrame) -> DataFrame:
         F.when(some, (prec[0] + prec[1]) / 2).alias("macro_precision"),
         F.when(some, (rec[0] + rec[1]) / 2).alias("macro_recall"),
         F.when(some, (f1[0] + f1[1]) / 2).alias("macro_f1"))
+
+
+def compare_scorers(predictions: DataFrame, scorers: list[str], classes=CLASSES) -> DataFrame:
+    """``lines, accuracy, macro_f1`` of each scorer over rows ``(scorer, truth, prediction)`` without nulls.
+
+    A scorer without rows has no accuracy and no F1. A class that a scorer neither meets nor predicts has an F1 of 0.
+    """
+    truth, prediction = F.col("truth"), F.col("prediction")
+    f1 = [_ratio(2 * F.count_if((truth == label) & (prediction == label)), F.count_if(truth == label) + F.count_if(prediction == label))
+          for label in classes]
+    found = (predictions.where(truth.isNotNull() & prediction.isNotNull()).groupBy("scorer")
+             .agg(F.count("*").alias("lines"), (F.count_if(truth == prediction) / F.count("*")).alias("accuracy"),
+                  (sum(f1[1:], f1[0]) / len(classes)).alias("macro_f1")))
+    every = predictions.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, scorers))).alias("scorer"))
+    return every.join(found, "scorer", "left").fillna(0, ["lines"])

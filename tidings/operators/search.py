@@ -12,6 +12,10 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidings.functions.text import clean_text
+from tidings.functions.values import parse_post_time, utc_day
+from tidings.operators.sentiment import polarity, polarity_label, post_sentiment
+
 METRIC_FIELDS = ("retweet_count", "reply_count", "like_count", "quote_count",
                  "bookmark_count", "impression_count")
 POST_FIELDS = ("id", "text", "created_at", "lang", "source", "public_metrics", "geo",
@@ -38,17 +42,20 @@ def response_posts(responses: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
     return exploded.where(F.col("p").isNotNull()).select(*_post_columns(*carry))
 
 
-def response_users(responses: DataFrame) -> DataFrame:
-    """One row per (response_id, user id); a later entry of the same id wins."""
+def response_users(responses: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (response_id, user id); a later entry of the same id wins.
+
+    ``carry`` names response columns copied onto each row.
+    """
     tagged = F.transform("includes.users", lambda u, i: F.struct(
         u["id"].alias("id"), (-i).alias("neg_pos"), u.alias("u")))
     # Sorted once for each response, by id and then latest first.
-    entries = responses.select("response_id", F.array_sort(
+    entries = responses.select("response_id", *carry, F.array_sort(
         F.filter(tagged, lambda e: e["id"].isNotNull())).alias("entries"))
     last = F.filter("entries", lambda e, i: (i == 0) | (e["id"] != F.get("entries", i - 1)["id"]))
-    return (entries.select("response_id", F.explode(last).alias("e"))
+    return (entries.select("response_id", *carry, F.explode(last).alias("e"))
             .select("response_id", F.col("e.u.id").alias("user_id"),
-                    *[F.col(f"e.u.{c}").alias(c) for c in AUTHOR_COLUMNS]))
+                    *[F.col(f"e.u.{c}").alias(c) for c in AUTHOR_COLUMNS], *carry))
 
 
 def _author_of(post: Column) -> Column:
@@ -132,3 +139,20 @@ def metric_growth(posts: DataFrame) -> DataFrame:
     hours = (F.unix_micros("fetched_at") - F.unix_micros("previous_fetched_at")) / 3_600_000_000
     return pairs.select("post_id", "fetched_at", "previous_fetched_at", retweets.alias("retweet_gain"), likes.alias("like_gain"),
                         ((retweets + likes) / hours).alias("gain_per_hour"))
+
+
+def topic_report(responses: DataFrame, entries: dict[str, float]) -> DataFrame:
+    """For each query and UTC day of posting: its posts, their authors, sentiments and likes.
+
+    A post counts once for each query that returned it, in its newest version. Posts
+    without a readable time have a null day. ``entries`` is the lexicon that scores them.
+    """
+    found = response_posts(responses, carry=("fetched_at", "query")).where(F.col("post_id").isNotNull())
+    cleaned = clean_text(F.coalesce("text", F.lit("")))
+    posts = merge_posts(found).select(
+        "post_id", utc_day(parse_post_time(F.col("created_at"))).alias("day"), "author_id", "like_count",
+        post_sentiment(cleaned, polarity_label(polarity(cleaned, entries))).alias("sentiment"))
+    by_sentiment = [F.count_if(F.col("sentiment") == label).alias(label) for label in ("positive", "negative", "neutral", "unknown")]
+    return (found.select("query", "post_id").distinct().join(posts, "post_id").groupBy("query", "day")
+            .agg(F.count("*").alias("posts"), F.count_distinct("author_id").alias("authors"), *by_sentiment,
+                 F.coalesce(F.sum("like_count"), F.lit(0)).alias("likes")))

@@ -142,3 +142,24 @@ def rising_hashtags(counts: DataFrame, k: int = 10) -> DataFrame:
     order = Window.partitionBy("day").orderBy(F.desc(F.col("n") - F.col("n_before")), F.desc("n"), "hashtag")
     return (rose.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("day", "rank", "hashtag", "n", "n_before"))
+
+
+def related_hashtags(tagged: DataFrame, k: int = 5) -> DataFrame:
+    """For each tag the ``k`` tags most closely tied to it by use in the same posts.
+
+    Closeness is the number of posts with both tags over that of posts with either. Ties go to the
+    larger number of shared posts, then to the tag in code point order. A pair is counted from one side only.
+    """
+    tags = tagged.select(F.array_distinct("hashtags").alias("tags"))
+    used = tags.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count("*").alias("posts"))
+    later = F.filter("tags", lambda tag: tag > F.col("first"))
+    pairs = (tags.select("tags", F.explode("tags").alias("first")).select("first", F.explode(later).alias("second"))
+             .groupBy("first", "second").agg(F.count("*").alias("shared_posts")))
+    for side in ("first", "second"):
+        pairs = pairs.join(used.select(F.col("tag").alias(side), F.col("posts").alias(f"{side}_posts")), side)
+    closeness = F.col("shared_posts") / (F.col("first_posts") + F.col("second_posts") - F.col("shared_posts"))
+    sides = [F.struct(F.col(a).alias("hashtag"), F.col(b).alias("related")) for a, b in (("first", "second"), ("second", "first"))]
+    order = Window.partitionBy("hashtag").orderBy(F.desc("closeness"), F.desc("shared_posts"), "related")
+    return (pairs.select(F.inline(F.array(*sides)), "shared_posts", closeness.alias("closeness"))
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("hashtag", "rank", "related", "shared_posts", "closeness"))

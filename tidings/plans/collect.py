@@ -7,15 +7,20 @@ from pyspark.sql import functions as F
 
 from tidings.operators import search as Q
 from tidings.operators.exports import EXPORT_FIELDS, export_rows
+from tidings.operators.profiles import newest_sightings, profile_sightings, profile_spans
+from tidings.plans.common import lexicon
 from tidings.session import new_run_dir
 from tidings.sources.files import read_csv_by_header, write_exports
 from tidings.sources.store import merge_into_store, read_store
 from tidings.sources.tables import read_table
+from tidings.sources.versions import PART, VersionedTable
 
 # Topic keywords of the collector's search, matched as whole phrases.
 TOPIC_KEYWORDS = ["machine learning", "neural nets", "data science", "computer vision",
                   "robotics", "chatbot", "gpu", "llm", "ai"]
 TOPIC_LANG = "en"
+# Parts that the profile history lies in, by author; a merge rewrites those of the authors it brings.
+PROFILE_PARTS = 16
 
 
 def _responses(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,6 +87,39 @@ def post_metric_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.metric_growth(Q.response_posts(_responses(spark, base_dir), carry=("fetched_at",)))
 
 
+def search_topic_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts, authors, sentiment and likes for each searched topic and day."""
+    return Q.topic_report(_responses(spark, base_dir), lexicon(spark, base_dir))
+
+
+def merge_profiles(responses: DataFrame, path: str, parts: int = PROFILE_PARTS) -> None:
+    """Add the responses' author profiles to the history at ``path``, in any order and any number of times.
+
+    The history keeps all sightings in one table and the spans that follow from them in another. Spans are
+    derived again in all parts that the responses touch, so late ones fall into place. A merge that stopped
+    halfway is completed by running it again.
+    """
+    spark = responses.sparkSession
+    seen, history = VersionedTable(spark, f"{path}/sightings"), VersionedTable(spark, f"{path}/history")
+    part = F.pmod(F.xxhash64("user_id"), F.lit(parts)).cast("string").alias(PART)
+
+    def merge(known: DataFrame | None, new: DataFrame) -> DataFrame:
+        rows = new.drop(PART)
+        return newest_sightings(rows if known is None else rows.unionByName(known)).select("*", part)
+
+    touched = seen.update(profile_sightings(responses).select("*", part), merge)
+    if touched:
+        history.replace(profile_spans(seen.read(touched)).select("*", part), touched)
+
+
+def author_profile_history(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Merge all responses into the profile history (a new one, if none is named) and return its spans."""
+    path = path or new_run_dir(spark, "profiles")
+    merge_profiles(_responses(spark, base_dir), path)
+    spans = VersionedTable(spark, f"{path}/history").read()
+    return profile_spans(profile_sightings(_responses(spark, base_dir).limit(0))) if spans is None else spans
+
+
 def keyword_post_search(spark: SparkSession, base_dir: str) -> DataFrame:
     merged = Q.merge_posts(Q.response_posts(_responses(spark, base_dir), carry=("fetched_at",)))
     return Q.keyword_search(merged, TOPIC_KEYWORDS, TOPIC_LANG).select("post_id", "text")

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.functions import labels as L
+from tidings.functions.text import clean_text
 from tidings.operators import corpus as C
 from tidings.operators import evaluation as E
+from tidings.operators.sentiment import polarity, polarity_label
+from tidings.plans.common import lexicon
 from tidings.plans.corpus import prepared
 from tidings.sources.tables import read_table
 
@@ -99,6 +102,25 @@ def finetuned_eval_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.binary_metrics(pairs)
 
 
+def compare_sentiment_scorers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy and macro F1 of the lexicon, the service's model and the fine-tuned one on the labelled corpus.
+
+    Of several outputs of a model for one line, the newest counts.
+    """
+    corpus = C.decode_corpus(read_table(spark, base_dir, "training_posts")).where(F.col("label").isNotNull())
+    truth = corpus.select("line_no", F.col("label").alias("truth"))
+    score = polarity(clean_text(F.col("text")), lexicon(spark, base_dir))
+    by_lexicon = corpus.select(F.lit("lexicon").alias("scorer"), F.col("label").alias("truth"),
+                               F.upper(polarity_label(score)).alias("prediction"))
+    newest = F.max_by(F.struct("label", "score", "logits"), F.struct("scored_at", "output_id")).alias("newest")
+    outputs = (read_table(spark, base_dir, "classifier_outputs").where(F.col("model").isin("baseline", "finetuned"))
+               .groupBy("model", "line_no").agg(newest).select("model", "line_no", "newest.*"))
+    prediction = (F.when(F.col("model") == "baseline", L.gate_label(F.col("label"), F.col("score")))
+                  .otherwise(L.id_to_label(L.argmax(F.col("logits")))))
+    by_model = outputs.join(truth, "line_no").select(F.col("model").alias("scorer"), "truth", prediction.alias("prediction"))
+    return E.compare_scorers(by_lexicon.unionByName(by_model), ["lexicon", "baseline", "finetuned"])
+
+
 def majority_class_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test accuracy of always predicting the training split's most common class."""
     encoded = C.encode_labels(C.holdout_split(prepared(spark, base_dir)))

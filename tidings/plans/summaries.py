@@ -36,6 +36,11 @@ def top_hashtags(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.top_hashtags(S.hashtag_counts(_tagged(spark, base_dir)), 10)
 
 
+def related_hashtags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five tags that each tag shares most of its posts with."""
+    return S.related_hashtags(_tagged(spark, base_dir), 5)
+
+
 def engagement_by_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.engagement_by_sentiment(enriched(spark, base_dir))
 
@@ -147,3 +152,19 @@ def hourly_sentiment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def author_top_hashtags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each author's three most used hashtags."""
     return S.author_top_hashtags(_tagged(spark, base_dir), 3)
+
+RELATED_HASHTAGS_SQL = VALID_POSTS_DUCKDB + """
+, numbered AS (
+  SELECT row_number() OVER () AS post, list_filter(string_split(tweet, ' '), lambda x: starts_with(x, '#')) AS tags FROM posts),
+uses AS (SELECT DISTINCT post, unnest(tags) AS tag FROM numbered),
+used AS (SELECT tag, count(*) AS posts FROM uses GROUP BY tag),
+pairs AS (
+  SELECT a.tag AS hashtag, b.tag AS related, CAST(count(*) AS BIGINT) AS shared_posts
+  FROM uses a JOIN uses b ON a.post = b.post AND a.tag <> b.tag GROUP BY ALL),
+measured AS (
+  SELECT pairs.*, shared_posts / (x.posts + y.posts - shared_posts) AS closeness
+  FROM pairs JOIN used x ON x.tag = hashtag JOIN used y ON y.tag = related)
+SELECT hashtag, CAST(row_number() OVER (PARTITION BY hashtag ORDER BY closeness DESC, shared_posts DESC, related) AS INTEGER) AS rank,
+       related, shared_posts, closeness
+FROM measured QUALIFY rank <= 5
+"""
