@@ -23,7 +23,6 @@ CSV_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"
                "encoding": "UTF-8", "ignoreLeadingWhiteSpace": "false",
                "ignoreTrailingWhiteSpace": "false"}
 
-
 def _records(batches: Iterable[pa.RecordBatch], columns: list[str]) -> Iterator[pa.RecordBatch]:
     """The rows of whole CSV files, one file in each row, with the cells under their file's own header."""
     csv.field_size_limit(1 << 30)
@@ -79,14 +78,14 @@ def write_export_files(rows: DataFrame, path: str) -> None:
     empty cells are blank. Rows stay in no particular order.
     """
     names = sorted(name for name in rows.columns if name != "export_file")
-    used = rows.groupBy("export_file").agg(F.array_compact(F.array(*[
-        F.when(F.lit(name == "text") | (F.count_if(F.col(name) != "") > 0), F.lit(name)) for name in names])).alias("used"))
-    cells = F.create_map(*[part for name in names for part in (F.lit(name), F.col(name))])
+    used = rows.groupBy("export_file").agg(F.struct(*[
+        (F.lit(name == "text") | (F.count_if(F.col(name) != "") > 0)).alias(name) for name in names]).alias("used"))
     quoted = lambda cell: F.when(cell != "", F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"')))
-    line = lambda value: F.array_join(F.transform("used", lambda name: F.coalesce(value(name), F.lit(""))), ",")
-    lines = (rows.select("export_file", cells.alias("cells")).join(used, "export_file")
-             .select("export_file", F.lit(1).alias("place"), line(lambda name: quoted(F.col("cells")[name])).alias("value")))
-    heads = used.select("export_file", F.lit(0).alias("place"), line(lambda name: name).alias("value"))
+    # Null cells, those of columns that the file doesn't need, are left out of its lines.
+    line = lambda value: F.concat_ws(",", *[F.when(F.col("used")[name], F.coalesce(value(name), F.lit(""))) for name in names])
+    lines = (rows.join(used, "export_file")
+             .select("export_file", F.lit(1).alias("place"), line(lambda name: quoted(F.col(name))).alias("value")))
+    heads = used.select("export_file", F.lit(0).alias("place"), line(F.lit).alias("value"))
     (lines.unionByName(heads).repartition("export_file").sortWithinPartitions("export_file", "place")
      .select("export_file", "value").write.partitionBy("export_file").text(path))
 
