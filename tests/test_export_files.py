@@ -92,3 +92,13 @@ def test_published_messages_come_from_files(spark, odd_dir):
     expected = Counter(tuple(B.published(row.asDict())[name] for name in columns)
                        for row in read_table(spark, odd_dir, "post_exports").collect())
     assert Counter(tuple(row[name] for name in columns) for row in publish_post_messages(spark, odd_dir).collect()) == expected
+
+
+def test_many_files_are_written_by_many_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr("tidings.sources.files.FILES", 2)
+    rows = spark.range(100).selectExpr("concat('f', id) as export_file", "string(id) as text")
+    write_export_files(rows, f"{scratch}/out")
+    writers = {name.split("-")[1] for _, _, names in os.walk(f"{scratch}/out") for name in names if name.startswith("part-")}
+    assert len(writers) > 20
+    assert {(r.export_file, r.text) for r in read_csv_by_header(spark, f"{scratch}/out", ["text"]).collect()} == {
+        (f"f{i}", str(i)) for i in range(100)}

@@ -23,6 +23,10 @@ CSV_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"
                "encoding": "UTF-8", "ignoreLeadingWhiteSpace": "false",
                "ignoreTrailingWhiteSpace": "false"}
 
+#: Export files that a task writes, about: opening a file costs more than the few rows in it.
+FILES = 200
+
+
 def _records(batches: Iterable[pa.RecordBatch], columns: list[str]) -> Iterator[pa.RecordBatch]:
     """The rows of whole CSV files, one file in each row, with the cells under their file's own header."""
     csv.field_size_limit(1 << 30)
@@ -86,7 +90,8 @@ def write_export_files(rows: DataFrame, path: str) -> None:
     lines = (rows.join(used, "export_file")
              .select("export_file", F.lit(1).alias("place"), line(lambda name: quoted(F.col(name))).alias("value")))
     heads = used.select("export_file", F.lit(0).alias("place"), line(F.lit).alias("value"))
-    (lines.unionByName(heads).repartition("export_file").sortWithinPartitions("export_file", "place")
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, rows.select("export_file").distinct().count() // FILES + 1)
+    (lines.unionByName(heads).repartition(tasks, "export_file").sortWithinPartitions("export_file", "place")
      .select("export_file", "value").write.partitionBy("export_file").text(path))
 
 
