@@ -97,3 +97,17 @@ def test_other_test_rows_change_only_the_test_figure(spark):
     assert [row[:5] for row in one.rows] == [row[:5] for row in other.rows]
     assert one.rows[0][2] == sum(split == "train" for _, _, split in rows)
     assert max(row[5] or 0 for row in one.rows) == pytest.approx(1) and max(row[5] or 0 for row in other.rows) == pytest.approx(0)
+
+
+def test_words_are_counted_once_for_all_passes(spark, monkeypatch):
+    from tidings.model import topics
+    kept = []
+
+    class Seen(topics.LDA):
+        def fit(self, dataset):
+            kept.append(dataset.storageLevel.useDisk)
+            return super().fit(dataset)
+
+    monkeypatch.setattr(topics, "LDA", Seen)
+    texts = spark.range(20).selectExpr("array('a', 'b', string(id)) as words")
+    assert topics.learn_topics(texts, topics=2, passes=2).count() and kept == [True]
