@@ -6,6 +6,7 @@ import os
 import zlib
 from collections import Counter
 from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tidings.llm import (archives, decontamination, language_model, mixing, near_copies, quality, token_counts, toxicity,
                          url_filter, vector_search)
 from tidings.llm.components import components
+from tidings.session import work_root
 
 #: Columns that the operators also use as names of their own.
 CLASHING = ["*", "1 AS score", "'x' AS component", "CAST(NULL AS STRING) AS value", "0 AS words", "'y' AS digest"]
@@ -211,6 +213,15 @@ def test_language_model(spark, prose, monkeypatch, share):
         assert math.isclose(row.score, sum(math.log10(chance(*run)) for run in zip([0, 0, *words], [0, *words], words)), rel_tol=1e-9)
 
 
+def test_language_model_keeps_texts_not_runs(spark, prose):
+    docs = documents(spark, [(k, prose(k, 2000)) for k in range(50)])
+    size = lambda: sum(path.stat().st_size for path in Path(work_root(spark).removeprefix("file:")).rglob("*.parquet"))
+    before = size()
+    model = language_model.fit_katz(docs.select(F.col("text").cast("binary").alias("text")))
+    assert language_model.text_scores(docs, model, F.lit(True)).count() == 50
+    assert size() - before < 20 * 50 * 2000   # bytes for each word
+
+
 def test_language_model_without_texts(spark):
     docs = documents(spark, [(1, "a b"), (2, None)])
     model = language_model.fit_katz(docs.limit(0).select(F.col("text").cast("binary").alias("text")))
