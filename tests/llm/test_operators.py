@@ -222,6 +222,14 @@ def test_language_model_keeps_texts_not_runs(spark, prose):
     assert size() - before < 20 * 50 * 2000   # bytes for each word
 
 
+def test_language_model_shuffles_a_row_for_each_place(spark, prose):
+    docs = documents(spark, [(k, prose(k, 30)) for k in range(40)]).repartition(8)
+    model = language_model.fit_katz(docs.select(F.col("text").cast("binary").alias("text")))
+    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.lit(True).alias("learnt"), F.lit(True).alias("wanted"))
+    texts = language_model._numbered(rows, model)
+    assert sum(language_model._places(texts, model.words, part).count() for part in range(language_model.PARTS)) == 40 * 31
+
+
 def test_language_model_without_texts(spark):
     docs = documents(spark, [(1, "a b"), (2, None)])
     model = language_model.fit_katz(docs.limit(0).select(F.col("text").cast("binary").alias("text")))
