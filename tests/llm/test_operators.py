@@ -227,7 +227,21 @@ def test_language_model_shuffles_a_row_for_each_place(spark, prose):
     model = language_model.fit_katz(docs.select(F.col("text").cast("binary").alias("text")))
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.lit(True).alias("learnt"), F.lit(True).alias("wanted"))
     texts = language_model._numbered(rows, model)
-    assert sum(language_model._places(texts, model.words, part).count() for part in range(language_model.PARTS)) == 40 * 31
+    size = F.sum(F.octet_length("word") / 4)
+    assert sum(language_model._places(texts, model.words, part).agg(size).first()[0] or 0 for part in range(language_model.PARTS)) == 40 * 31
+
+
+def test_language_model_packs_places_and_sums_for_few_groups(monkeypatch):
+    monkeypatch.setattr(language_model, "GROUPS", 16)
+    words = language_model.Words.of({1: 900})
+    for count in (1_000, 50_000):
+        numbers = np.arange(count, dtype=np.int32)
+        columns = dict(zip(language_model.PLACE, (numbers % 900, numbers % 7, numbers % 5, numbers * 0, numbers * 2 + 1)))
+        places = language_model._grouped(columns["last"], 4, columns)
+        runs = language_model.Runs([1.0] * 5, [1.0] * 5, np.array([]), np.array([]))
+        sums = next(language_model._sums(words, runs, 4, [places]))
+        assert places.num_rows == sums.num_rows == 16
+        assert sorted(next(language_model._added([sums])).column("row").to_pylist()) == list(range(count))
 
 
 def test_language_model_without_texts(spark):
